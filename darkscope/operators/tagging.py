@@ -39,10 +39,25 @@ def matched_keywords(text, taxonomy: Taxonomy, tokens=None) -> Column:
 
 
 def categories_from_keywords(matched, taxonomy: Taxonomy) -> Column:
-    """Categories with at least one matched keyword, in ``category_pos`` order."""
-    m = col_of(matched)
-    return conditional_list([(F.arrays_overlap(m, F.lit(list(kws))), F.lit(name))
-                             for name, _, kws in taxonomy.categories])
+    """Categories with at least one matched keyword, in ``category_pos`` order.
+
+    The matched-keyword array is referenced once: each keyword is mapped to the indexes of
+    its categories, which are sorted and turned into names. Referencing it once matters
+    because predicates on the categories are pushed down by substituting this expression,
+    and one reference per category would multiply its size by the number of categories.
+    """
+    index: dict[str, list[int]] = {}
+    for i, (_, _, kws) in enumerate(taxonomy.categories):
+        for k in kws:
+            index.setdefault(k, []).append(i)
+    keys = sorted(index)
+    kw_map = F.map_from_arrays(F.lit(keys).cast("array<string>"),
+                               F.lit([index[k] for k in keys]).cast("array<array<int>>"))
+    names = F.lit(taxonomy.names).cast("array<string>")
+    idx = F.array_sort(F.array_distinct(F.flatten(
+        F.transform(col_of(matched), lambda k: F.coalesce(F.try_element_at(kw_map, k),
+                                                          F.array().cast("array<int>"))))))
+    return F.transform(idx, lambda i: F.element_at(names, i + 1))
 
 
 def tag_categories(df: DataFrame, text_col: str, taxonomy: Taxonomy,
