@@ -16,6 +16,7 @@ from darkscope.operators.sampling import split_by_rank
 from darkscope.operators.state import input_fingerprint
 from darkscope.operators.textstats import naive_bayes_udf, term_frequencies_udf, tfidf_weights_udf
 from darkscope.plans.enriched import POST_KEY, posts_view
+from darkscope.plans.reference_sql import POSTS_TEXT, ROW_CATS, TAGS, with_ctes
 from darkscope.session import work_path
 from darkscope.sources.tables import POST_COLUMNS, Inputs
 
@@ -231,3 +232,14 @@ def train_threat_classifier(spark: SparkSession, tables_dir: str,
     return stored
 
 
+
+
+# Reference SQL (DuckDB) of the split: rank within each label by the seeded hash.
+STRATIFIED_SPLIT_SQL = with_ctes(POSTS_TEXT, TAGS, ROW_CATS) + """
+, l AS (SELECT p.*, len(c.categories) > 0 AS is_threat FROM p JOIN cats c ON c._rid = p._rid),
+r AS (SELECT *, row_number() OVER (PARTITION BY is_threat ORDER BY md5('42:' || CAST(post_id AS VARCHAR)),
+                                   crawled_at, forum_name NULLS FIRST, thread_title NULLS FIRST,
+                                   username NULLS FIRST, user_type NULLS FIRST, post_content NULLS FIRST,
+                                   datetime NULLS FIRST) AS rn,
+             count(*) OVER (PARTITION BY is_threat) AS n_c FROM l)
+SELECT post_id, crawled_at, is_threat, rn <= ceil(n_c / 5.0) AS is_test FROM r"""

@@ -13,6 +13,7 @@ from darkscope.operators.risk import printf_two_decimals, risk_columns, tone_col
 from darkscope.operators.sentiment import MARKET_CUTS, sentiment_band_filter, sentiment_label
 from darkscope.operators.tagging import risk_level
 from darkscope.plans.enriched import LISTING_KEY, listings_view, sentiment_of_text
+from darkscope.plans.reference_sql import LISTINGS_TEXT, ROW_CATS, TAGS, with_ctes
 from darkscope.session import work_path
 from darkscope.sources.tables import LISTING_COLUMNS, Inputs
 
@@ -351,3 +352,98 @@ def listing_sentiment_capped(spark: SparkSession, tables_dir: str, cap: int = 25
     score = sentiment_of_text(inp, "combined_text")
     return df.select(*LISTING_KEY, F.when(scored, score).otherwise(F.lit(0.0)).alias("sentiment"),
                      scored.alias("scored"))
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+LISTINGS_OVERVIEW_SQL = """
+SELECT count(*) AS listings, count(DISTINCT seller) AS sellers, count(DISTINCT category) AS categories
+FROM market_listings"""
+
+PARSE_LISTING_PRICE_SQL = with_ctes(LISTINGS_TEXT) + "SELECT listing_id, scraped_at, price, price_usd FROM p"
+
+TOP_PRODUCT_CATEGORIES_SQL = """
+WITH c AS (SELECT category, count(*) AS listings FROM market_listings
+           WHERE category IS NOT NULL GROUP BY 1 ORDER BY listings DESC, category LIMIT 10)
+SELECT CAST(row_number() OVER (ORDER BY listings DESC, category) AS INT) AS rank, category, listings,
+       listings / sum(listings) OVER () AS share
+FROM c"""
+
+TOP_SELLERS_SQL = with_ctes(LISTINGS_TEXT) + """
+, s AS (SELECT seller, count(*) AS listings, avg(price_usd) AS mean_price FROM p
+        WHERE seller IS NOT NULL GROUP BY 1 ORDER BY listings DESC, seller LIMIT 20)
+SELECT CAST(row_number() OVER (ORDER BY listings DESC, seller) AS INT) AS rank, seller, listings, mean_price
+FROM s"""
+
+LABEL_LISTING_THREATS_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS) + """
+SELECT p.listing_id, p.scraped_at, c.categories, len(c.categories) > 0 AS is_threat
+FROM p JOIN cats c ON c._rid = p._rid"""
+
+LISTING_RISK_LEVEL_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS) + """
+SELECT p.listing_id, p.scraped_at, c.categories AS detected,
+       CASE WHEN len(c.categories) >= 2 THEN 'HIGH' WHEN len(c.categories) = 1 THEN 'MEDIUM' ELSE 'LOW' END
+         AS risk_level
+FROM p JOIN cats c ON c._rid = p._rid"""
+
+THREAT_LISTINGS_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS) + """
+SELECT p.listing_id, p.title, p.description, p.price, p.seller, p.category, p.scraped_at, c.categories
+FROM p JOIN cats c ON c._rid = p._rid WHERE len(c.categories) > 0"""
+
+LISTING_THREAT_CATEGORY_COUNTS_SQL = with_ctes(LISTINGS_TEXT, TAGS) + """
+SELECT k.category, k.category_pos, count(t._rid) AS listings
+FROM (SELECT DISTINCT category, category_pos FROM threat_taxonomy) k
+LEFT JOIN tags t ON t.category = k.category
+GROUP BY k.category, k.category_pos"""
+
+TRENDING_THREATS_SQL = "WITH c AS (" + LISTING_THREAT_CATEGORY_COUNTS_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY listings DESC, category_pos) AS INT) AS rank, category, listings,
+       round(100.0 * listings / (SELECT count(*) FROM market_listings), 1) AS pct
+FROM c ORDER BY listings DESC, category_pos LIMIT 5"""
+
+PRICE_QUANTILE_95_SQL = with_ctes(LISTINGS_TEXT) + """
+SELECT quantile_cont(price_usd, 0.95) AS p95, count(*) AS n FROM p WHERE price_usd > 0"""
+
+THREAT_PRICE_STATS_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS) + """
+SELECT count(price_usd) AS priced, avg(price_usd) AS mean_price, quantile_cont(price_usd, 0.5) AS median_price,
+       max(price_usd) AS max_price
+FROM p JOIN cats c ON c._rid = p._rid WHERE len(c.categories) > 0 AND p.price_usd IS NOT NULL"""
+
+CATEGORY_PRICE_STATS_SQL = with_ctes(LISTINGS_TEXT, TAGS) + """
+SELECT t.category, count(*) AS priced, avg(p.price_usd) AS mean_price,
+       quantile_cont(p.price_usd, 0.5) AS median_price, max(p.price_usd) AS max_price
+FROM p JOIN tags t ON t._rid = p._rid WHERE p.price_usd IS NOT NULL GROUP BY 1"""
+
+FILTER_LISTINGS_BY_PRICE_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS) + """
+, th AS (SELECT p.* FROM p JOIN cats c ON c._rid = p._rid WHERE len(c.categories) > 0),
+b AS (SELECT CASE WHEN max(price_usd) > 0 THEN floor(max(price_usd)) ELSE 1000 END AS hi FROM th)
+SELECT listing_id, scraped_at, price, price_usd FROM th, b
+WHERE price_usd IS NOT NULL AND price_usd BETWEEN 0 AND b.hi"""
+
+PRICE_HISTOGRAM_SQL = with_ctes(LISTINGS_TEXT) + """
+, v AS (SELECT price_usd AS x FROM p WHERE price_usd > 0),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 50 AS w FROM v),
+c AS (SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(CAST(floor((x - b.lo) / b.w) AS INT) + 1, 50) END AS bin,
+             count(*) AS n
+      FROM v, b GROUP BY 1)
+SELECT CAST(g.bin AS INT) AS bin, b.lo + (g.bin - 1) * b.w AS bin_start, b.lo + (g.bin - 1) * b.w + b.w AS bin_end,
+       coalesce(c.n, 0) AS listings
+FROM (SELECT unnest(range(1, 51)) AS bin) g CROSS JOIN b LEFT JOIN c ON c.bin = g.bin
+WHERE b.lo IS NOT NULL"""
+
+SELLER_THREAT_GRAPH_SQL = with_ctes(LISTINGS_TEXT, TAGS) + """
+SELECT p.seller, t.category AS threat_category, count(*) AS weight
+FROM p JOIN tags t ON t._rid = p._rid WHERE p.seller IS NOT NULL GROUP BY 1, 2"""
+
+LISTING_TONE_FACTORS_SQL = with_ctes(LISTINGS_TEXT) + """
+, hits AS (SELECT p._rid, l.list_name, count(*) AS n
+           FROM p JOIN term_lists l ON l.list_name LIKE 'tone_%' AND contains(p._text, l.term)
+           GROUP BY 1, 2),
+w AS (SELECT p._rid, p.listing_id, p.scraped_at,
+             CAST(coalesce(sum(n) FILTER (WHERE list_name = 'tone_positive'), 0) AS INT) AS positive,
+             CAST(coalesce(sum(n) FILTER (WHERE list_name = 'tone_service'), 0) AS INT) AS service,
+             CAST(coalesce(sum(n) FILTER (WHERE list_name = 'tone_negative'), 0) AS INT) AS negative,
+             CAST(coalesce(sum(n) FILTER (WHERE list_name = 'tone_concealment'), 0) AS INT) AS concealment,
+             CAST(coalesce(sum(n) FILTER (WHERE list_name = 'tone_technical'), 0) AS INT) AS technical
+      FROM p LEFT JOIN hits h ON h._rid = p._rid GROUP BY 1, 2, 3)
+SELECT listing_id, scraped_at, positive, service, negative, concealment, technical,
+       0.1 * positive + 0.08 * service - 0.15 * negative - 0.1 * concealment AS content_score
+FROM w"""

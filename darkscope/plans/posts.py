@@ -13,6 +13,7 @@ from darkscope.operators.sentiment import FORUM_CUTS, sentiment_band_filter, sen
 from darkscope.operators.tagging import category_keyword_rows, risk_level
 from darkscope.plans.enriched import POST_KEY, posts_view
 from darkscope.sources.tables import POST_COLUMNS, Inputs
+from darkscope.plans.reference_sql import POSTED_AT, POSTS_TEXT, ROW_CATS, TAGS, with_ctes
 
 
 def _view(spark: SparkSession, tables_dir: str, sentiment: bool = False):
@@ -254,3 +255,113 @@ def post_threat_alert_rows(df: DataFrame) -> DataFrame:
                     F.col("threat_categories").alias("categories"),
                     risk_level("threat_categories", "MEDIUM").alias("risk_level")))
 
+
+
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+POSTS_OVERVIEW_SQL = """
+SELECT count(*) AS posts, count(DISTINCT username) AS users, count(DISTINCT forum_name) AS forums
+FROM forum_posts"""
+
+TOP_FORUMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, forum_name) AS INT) AS rank, forum_name, posts
+FROM (SELECT forum_name, count(*) AS posts FROM forum_posts
+      WHERE forum_name IS NOT NULL GROUP BY forum_name)
+ORDER BY posts DESC, forum_name LIMIT 10"""
+
+USER_TYPE_DISTRIBUTION_SQL = """
+SELECT user_type, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share
+FROM forum_posts WHERE user_type IS NOT NULL GROUP BY user_type"""
+
+PARSE_POST_TIME_SQL = "SELECT post_id, crawled_at, datetime, " + POSTED_AT + " AS posted_at FROM forum_posts"
+
+DAILY_POST_ACTIVITY_SQL = """
+SELECT CAST(posted_at AS DATE) AS day, count(*) AS posts
+FROM (SELECT """ + POSTED_AT + """ AS posted_at FROM forum_posts)
+WHERE posted_at IS NOT NULL GROUP BY 1"""
+
+TAG_POST_THREATS_SQL = with_ctes(POSTS_TEXT, TAGS) + """
+SELECT p.post_id, p.crawled_at, kw.category, list(kw.keyword ORDER BY kw.keyword_pos) AS matched_keywords
+FROM p JOIN kw ON contains(p._marked, kw._mk)
+GROUP BY p._rid, p.post_id, p.crawled_at, kw.category"""
+
+POST_THREAT_CATEGORY_COUNTS_SQL = with_ctes(POSTS_TEXT, TAGS) + """
+SELECT k.category, k.category_pos, count(t._rid) AS posts
+FROM (SELECT DISTINCT category, category_pos FROM threat_taxonomy) k
+LEFT JOIN tags t ON t.category = k.category
+GROUP BY k.category, k.category_pos"""
+
+THREAT_CLASS_BALANCE_SQL = with_ctes(POSTS_TEXT, TAGS, ROW_CATS) + """
+, g AS (SELECT len(categories) > 0 AS is_threat, count(*) AS rows FROM cats GROUP BY 1)
+SELECT is_threat, rows, rows / sum(rows) OVER () AS share,
+       (sum(rows) OVER () > 10 AND sum(CASE WHEN is_threat THEN rows ELSE 0 END) OVER () > 0) AS trainable
+FROM g"""
+
+FORUM_THREAT_SHARE_SQL = with_ctes(POSTS_TEXT, TAGS, ROW_CATS) + """
+, fr AS (SELECT p.forum_name, count(*) AS posts, count(*) FILTER (WHERE len(c.categories) > 0) AS threat_posts
+         FROM p JOIN cats c ON c._rid = p._rid WHERE p.forum_name IS NOT NULL GROUP BY 1),
+fc AS (SELECT p.forum_name, t.category, row_number() OVER (
+         PARTITION BY p.forum_name ORDER BY count(*) DESC, min(t.category_pos)) AS rn
+       FROM p JOIN tags t ON t._rid = p._rid WHERE p.forum_name IS NOT NULL GROUP BY 1, 2)
+SELECT fr.forum_name, posts, threat_posts, threat_posts / posts AS share,
+       CASE WHEN threat_posts > 0 THEN fc.category END AS top_category
+FROM fr LEFT JOIN fc ON fc.forum_name = fr.forum_name AND fc.rn = 1"""
+
+USER_THREAT_PROFILE_SQL = with_ctes(POSTS_TEXT, TAGS, ROW_CATS) + """
+, u AS (SELECT p.username, count(*) AS posts, count(*) FILTER (WHERE len(c.categories) > 0) AS threat_posts,
+               count(DISTINCT p.forum_name) AS forums,
+               min(""" + POSTED_AT.replace("datetime", "p.datetime") + """) AS first_posted,
+               max(""" + POSTED_AT.replace("datetime", "p.datetime") + """) AS last_posted
+        FROM p JOIN cats c ON c._rid = p._rid WHERE p.username IS NOT NULL GROUP BY 1),
+uc AS (SELECT username, list(category ORDER BY category_pos) AS categories
+       FROM (SELECT DISTINCT p.username, t.category, t.category_pos FROM p JOIN tags t ON t._rid = p._rid
+             WHERE p.username IS NOT NULL) GROUP BY 1)
+SELECT u.username, posts, threat_posts, forums, first_posted, last_posted,
+       coalesce(uc.categories, []) AS categories
+FROM u LEFT JOIN uc ON uc.username = u.username"""
+
+MONTHLY_THREAT_TREND_SQL = with_ctes(POSTS_TEXT, TAGS) + """
+, th AS (SELECT t.category, last_day(x.pt) AS month_end
+         FROM tags t JOIN (SELECT _rid, """ + POSTED_AT + """ AS pt FROM p) x ON x._rid = t._rid
+         WHERE x.pt IS NOT NULL),
+bounds AS (SELECT min(month_end) AS lo, max(month_end) AS hi FROM th),
+months AS (SELECT last_day(CAST(unnest(generate_series(CAST(date_trunc('month', lo) AS TIMESTAMP),
+                                                       CAST(date_trunc('month', hi) AS TIMESTAMP),
+                                                       INTERVAL 1 MONTH)) AS DATE)) AS month_end
+           FROM bounds WHERE lo IS NOT NULL),
+counts AS (SELECT month_end, category, count(*) AS posts FROM th GROUP BY 1, 2)
+SELECT m.month_end, k.category, coalesce(c.posts, 0) AS posts
+FROM months m CROSS JOIN (SELECT DISTINCT category FROM threat_taxonomy) k
+LEFT JOIN counts c ON c.month_end = m.month_end AND c.category = k.category"""
+
+THREAT_TREND_FORECAST_SQL = "WITH series AS (" + MONTHLY_THREAT_TREND_SQL + """
+), x AS (SELECT category, posts,
+                datediff('month', min(month_end) OVER (), month_end) AS xi FROM series),
+f AS (SELECT category, count(*) AS months, regr_slope(posts, xi) AS s, regr_intercept(posts, xi) AS i,
+             any_value(posts) AS y FROM x GROUP BY category)
+SELECT category, months,
+       CASE WHEN months < 2 THEN 0.0 ELSE coalesce(s, 0.0) END AS slope,
+       CASE WHEN months < 2 THEN y ELSE i END AS intercept,
+       CASE WHEN months < 2 THEN y ELSE i + coalesce(s, 0.0) * months END AS next_month
+FROM f"""
+
+CATEGORY_COOCCURRENCE_SQL = with_ctes(POSTS_TEXT, TAGS) + """
+SELECT a.category AS category_a, b.category AS category_b, count(*) AS posts
+FROM tags a JOIN tags b ON a._rid = b._rid AND a.category_pos < b.category_pos
+GROUP BY 1, 2"""
+
+FILTER_POSTS_BY_CATEGORIES_AND_TIME_SQL = with_ctes(POSTS_TEXT, TAGS) + """
+, sel AS (SELECT _rid, list(category ORDER BY category_pos) AS matched FROM tags
+          WHERE category IN ('ransomware', 'stealer') GROUP BY _rid),
+pt AS (SELECT _rid, post_id, crawled_at, """ + POSTED_AT + """ AS posted_at FROM p)
+SELECT pt.post_id, pt.crawled_at, pt.posted_at, sel.matched
+FROM pt JOIN sel ON sel._rid = pt._rid
+WHERE pt.posted_at >= TIMESTAMP '2023-01-01 00:00:00' AND pt.posted_at < TIMESTAMP '2024-01-01 00:00:00'"""
+
+SEEDED_POST_SAMPLE_SQL = """
+SELECT post_id, forum_name, thread_title, username, user_type, post_content, datetime, crawled_at
+FROM forum_posts
+ORDER BY md5('42:' || CAST(post_id AS VARCHAR) || ':' || strftime(crawled_at, '%Y-%m-%d %H:%M:%S.%f')),
+         forum_name NULLS FIRST, thread_title NULLS FIRST, username NULLS FIRST, user_type NULLS FIRST,
+         post_content NULLS FIRST, datetime NULLS FIRST
+LIMIT 10000"""

@@ -56,3 +56,32 @@ def listing_price_history(spark: SparkSession, tables_dir: str,
         history.repartition("listing_id").sortWithinPartitions("listing_id", "valid_from") \
             .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) stating what the state jobs return.
+UPSERT_POST_VERSIONS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY crawled_at DESC) AS rn,
+                  count(DISTINCT crawled_at) OVER (PARTITION BY post_id) AS versions
+           FROM forum_posts)
+SELECT post_id, forum_name, thread_title, username, user_type, post_content, datetime, crawled_at, versions
+FROM r WHERE rn = 1"""
+
+UPSERT_LISTING_STATE_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at DESC) AS rn,
+                  count(DISTINCT scraped_at) OVER (PARTITION BY listing_id) AS scrapes,
+                  min(scraped_at) OVER (PARTITION BY listing_id) AS first_seen
+           FROM market_listings)
+SELECT listing_id, title, description, price, seller, category, seller_location, availability,
+       quantity_in_stock, scraped_at, first_seen, scrapes
+FROM r WHERE rn = 1"""
+
+LISTING_PRICE_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT listing_id, scraped_at, price FROM market_listings),
+s AS (SELECT *, lag(price) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS prev,
+             lag(scraped_at) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS prev_at FROM d),
+starts AS (SELECT listing_id, price, scraped_at FROM s
+           WHERE prev_at IS NULL OR prev IS DISTINCT FROM price)
+SELECT listing_id, price, scraped_at AS valid_from,
+       lead(scraped_at) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS valid_to,
+       lead(scraped_at) OVER (PARTITION BY listing_id ORDER BY scraped_at) IS NULL AS is_current
+FROM starts"""

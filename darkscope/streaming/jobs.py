@@ -25,6 +25,7 @@ from darkscope.functions.text import combined_text
 from darkscope.plans.state_jobs import LISTING_STATE_COLUMNS, listing_state_table
 from darkscope.session import work_path
 from darkscope.sources.tables import LISTINGS, POSTS, Inputs, Taxonomy, table_path
+from darkscope.plans.reference_sql import POSTED_AT, POSTS_TEXT, ROW_CATS, TAGS, with_ctes
 
 DEDUP_WATERMARK = "1 hour"
 
@@ -191,3 +192,19 @@ def stream_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current listing state merged batch by batch from the listing table read as a stream."""
     src = table_stream_source(tables_dir, LISTINGS)
     return run_listing_state(spark, src, _root(spark, "listing_state", src))
+
+
+# Reference SQL (DuckDB) of the final results of the streaming jobs.
+
+STREAM_DEDUP_POSTS_SQL = "SELECT DISTINCT * FROM forum_posts"
+
+STREAM_POST_THREAT_ALERTS_SQL = with_ctes(POSTS_TEXT, TAGS, ROW_CATS) + """
+SELECT DISTINCT p.post_id, p.crawled_at, p.forum_name, p.username, c.categories,
+       CASE WHEN len(c.categories) >= 2 THEN 'HIGH' ELSE 'MEDIUM' END AS risk_level
+FROM p JOIN cats c ON c._rid = p._rid WHERE len(c.categories) > 0"""
+
+STREAM_DAILY_THREAT_COUNTS_SQL = with_ctes(POSTS_TEXT, TAGS) + """
+, d AS (SELECT DISTINCT p.post_id, p.crawled_at, t.category,
+               CAST(""" + POSTED_AT.replace("datetime", "p.datetime") + """ AS DATE) AS day
+        FROM p JOIN tags t ON t._rid = p._rid)
+SELECT day, category, count(*) AS posts FROM d WHERE day IS NOT NULL GROUP BY 1, 2"""
