@@ -89,7 +89,8 @@ def monthly_category_counts(df: DataFrame, ts_col: str, categories: str,
     """Tagged rows per month end and category, with empty months in range filled as 0."""
     aggs = [F.count_if(has_category(categories, name)).alias(f"{_slot(i)}_posts")
             for i, (name, _, _) in enumerate(taxonomy.categories)]
-    per_month = df.groupBy(month_end(ts_col).alias("month_end")).agg(*aggs)
+    # One row per month: checkpointed so the month range and the join read it once.
+    per_month = df.groupBy(month_end(ts_col).alias("month_end")).agg(*aggs).checkpoint(eager=True)
     filled = fill_months(per_month)
     return (category_stack(filled, ["month_end"], taxonomy, ["posts"])
             .select("month_end", "category", "category_pos",

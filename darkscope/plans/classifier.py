@@ -243,3 +243,19 @@ r AS (SELECT *, row_number() OVER (PARTITION BY is_threat ORDER BY md5('42:' ||
                                    datetime NULLS FIRST) AS rn,
              count(*) OVER (PARTITION BY is_threat) AS n_c FROM l)
 SELECT post_id, crawled_at, is_threat, rn <= ceil(n_c / 5.0) AS is_test FROM r"""
+
+TFIDF_VOCABULARY_SQL = "WITH s AS (" + STRATIFIED_SPLIT_SQL + """),
+copies AS (SELECT post_id, crawled_at, count(*) FILTER (WHERE NOT is_test) AS c FROM s GROUP BY 1, 2),
+texts AS (SELECT DISTINCT post_id, crawled_at,
+                 lower(coalesce(thread_title, '') || ' ' || coalesce(post_content, '')) AS _text
+          FROM forum_posts),
+tr AS (SELECT t.post_id, t.crawled_at, t._text, c.c FROM texts t JOIN copies c
+         ON c.post_id = t.post_id AND c.crawled_at = t.crawled_at WHERE c.c > 0),
+stop AS (SELECT term FROM term_lists WHERE list_name = 'stop_words'),
+tok AS (SELECT post_id, crawled_at, c, unnest(regexp_extract_all(_text, '[\\pL\\pN_]{2,}')) AS term FROM tr),
+per_doc AS (SELECT post_id, crawled_at, term, any_value(c) AS c, count(*) AS tf FROM tok
+            WHERE term NOT IN (SELECT term FROM stop) GROUP BY 1, 2, 3),
+st AS (SELECT term, sum(tf * c) AS count, sum(c) AS df FROM per_doc GROUP BY term),
+n AS (SELECT sum(c) AS n FROM tr)
+SELECT term, CAST(count AS BIGINT) AS count, CAST(df AS BIGINT) AS df, ln((1 + n.n) / (1 + df)) + 1 AS idf
+FROM st, n ORDER BY count DESC, term LIMIT 1000"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from darkscope.plans.reference_sql import LISTINGS_TEXT, ROW_CATS, TAGS, with_ct
 from darkscope.session import work_path
 from darkscope.sources.tables import LISTING_COLUMNS, Inputs
 
+LOG = logging.getLogger(__name__)
+
 DEFAULT_DISPLAY = ("title", "price", "seller", "category", "seller_location", "availability",
                    "quantity_in_stock")
 # Upper bound of the price filter when no threat listing has a positive price.
@@ -230,7 +233,8 @@ def export_threat_search(spark: SparkSession, tables_dir: str, categories=(), ba
     _, v = _view(spark, tables_dir, sentiment=True)
     hits = threat_search(v, categories, band, low, high).select(*EXPORT_COLUMNS)
     target = out_dir or work_path(spark, "exports", "threat_search")
-    export_csv(hits, target)
+    matches = export_csv(hits, target)
+    LOG.info("exported %d matching threat listings to %s", matches, target)
     return hits
 
 

@@ -136,3 +136,33 @@ def test_printf_two_decimals_matches_c(spark):
 def test_empty_keyword_list_is_rejected():
     with pytest.raises(ValueError):
         taxonomy_from_rows([{"category": "x", "category_pos": 1, "keyword": "", "keyword_pos": 1}])
+
+
+def test_indicator_patterns(spark):
+    import regex as re_mod
+    from darkscope.plans.text_mining import INDICATOR_PATTERNS
+    # Made-up indicators for the test: documentation-range IPs and fake digests.
+    text = ("see 192.0.2.232:6604 and 1.2.3.4.5 or 256.1.1.1, hxxp://bad.example/x and "
+            "HTTPS://Up.example d41d8cd98f00b204e9800998ecf8427e x" + "a" * 64 + " " + "b" * 64)
+    df = spark.createDataFrame([(text,)], "t string")
+    got = {k: df.select(F.regexp_extract_all("t", F.lit(p), 0)).first()[0] for k, p in INDICATOR_PATTERNS.items()}
+    assert got["ipv4"] == ["192.0.2.232"]
+    assert got["md5"] == ["d41d8cd98f00b204e9800998ecf8427e"]
+    assert got["sha256"] == ["b" * 64]
+    assert got["url"] == ["hxxp://bad.example/x"]
+    assert re_mod.compile("x").pattern == "x"
+
+
+def test_capped_sentiment_scores_the_first_texts_by_hash(spark, small_dir):
+    import hashlib
+    from darkscope.plans.listings import listing_sentiment_capped
+    rows = listing_sentiment_capped(spark, small_dir, cap=5).collect()
+    raw = spark.read.parquet(f"{small_dir}/market_listings.parquet").collect()
+    texts = {((r.title or "") + " " + (r.description or "")).lower() for r in raw}
+    first = sorted(texts, key=lambda t: (hashlib.md5(("42:" + t).encode()).hexdigest(), t.encode()))[:5]
+    by_key = {}
+    for r in raw:
+        by_key[(r.listing_id, r.scraped_at)] = ((r.title or "") + " " + (r.description or "")).lower()
+    scored = {by_key[(r.listing_id, r.scraped_at)] for r in rows if r.scored}
+    assert scored == set(first)
+    assert all(r.sentiment == 0.0 for r in rows if not r.scored)
