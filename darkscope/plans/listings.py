@@ -451,3 +451,29 @@ w AS (SELECT p._rid, p.listing_id, p.scraped_at,
 SELECT listing_id, scraped_at, positive, service, negative, concealment, technical,
        0.1 * positive + 0.08 * service - 0.15 * negative - 0.1 * concealment AS content_score
 FROM w"""
+
+LISTING_RISK_SCORE_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS) + """
+, hits AS (SELECT p._rid, l.list_name, count(*) AS n
+           FROM p JOIN term_lists l ON l.list_name LIKE 'risk_%' AND contains(p._text, l.term) GROUP BY 1, 2),
+pr AS (SELECT _rid, regexp_replace(price, '[^0-9.]', '', 'g') AS kept FROM p),
+pn AS (SELECT _rid, CASE WHEN regexp_full_match(kept, '[0-9]*\\.?[0-9]*') AND regexp_matches(kept, '[0-9]')
+                         THEN TRY_CAST(kept AS DOUBLE) END AS v FROM pr),
+pts AS (SELECT p._rid, p.listing_id, p.scraped_at,
+               CASE WHEN len(c.categories) >= 2 THEN 30 WHEN len(c.categories) = 1 THEN 15 ELSE 0 END AS categories,
+               5 * coalesce((SELECT n FROM hits h WHERE h._rid = p._rid AND h.list_name = 'risk_high'), 0) AS high_risk,
+               2 * coalesce((SELECT n FROM hits h WHERE h._rid = p._rid AND h.list_name = 'risk_medium'), 0) AS medium_risk,
+               CASE WHEN pn.v < 10 THEN 5 WHEN pn.v > 500 THEN 3 ELSE 0 END AS price,
+               2 * coalesce((SELECT n FROM hits h WHERE h._rid = p._rid AND h.list_name = 'risk_urgency'), 0) AS urgency,
+               CASE WHEN coalesce((SELECT n FROM hits h WHERE h._rid = p._rid AND h.list_name = 'risk_technical'), 0) >= 3
+                    THEN 5 ELSE 0 END AS technical
+        FROM p JOIN cats c ON c._rid = p._rid JOIN pn ON pn._rid = p._rid)
+SELECT listing_id, scraped_at,
+       CAST(categories + high_risk + medium_risk + price + urgency + technical AS INT) AS risk_score,
+       CASE WHEN categories + high_risk + medium_risk + price + urgency + technical >= 25 THEN 'significant'
+            WHEN categories + high_risk + medium_risk + price + urgency + technical >= 10 THEN 'moderate'
+            ELSE 'minimal' END AS risk_band,
+       list_filter([CASE WHEN categories > 0 THEN 'categories' END, CASE WHEN high_risk > 0 THEN 'high_risk' END,
+                    CASE WHEN medium_risk > 0 THEN 'medium_risk' END, CASE WHEN price > 0 THEN 'price' END,
+                    CASE WHEN urgency > 0 THEN 'urgency' END, CASE WHEN technical > 0 THEN 'technical' END],
+                   lambda x: x IS NOT NULL)[1:3] AS top_factors
+FROM pts"""
