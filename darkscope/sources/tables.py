@@ -26,6 +26,10 @@ LISTING_COLUMNS = ("listing_id", "title", "description", "price", "seller", "cat
                    "seller_location", "availability", "quantity_in_stock", "scraped_at")
 DUMP_COLUMNS = ("dump_id", "line_no", "line")
 
+# Scans are only spread over the cores when their files are smaller than this; larger
+# inputs already have enough splits, and a shuffle of them would cost more than it gains.
+SPREAD_MAX_BYTES = 4 << 30
+
 # Upper bound on the rows of any configuration table that is compiled into expressions.
 MAX_CONFIG_ROWS = 200_000
 
@@ -58,11 +62,22 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() >= cores or input_bytes(df) > SPREAD_MAX_BYTES:
         return df
     return df.repartition(cores, *keys)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads."""
+    sc = df.sparkSession.sparkContext
+    conf = sc._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = sc._jvm.org.apache.hadoop.fs.Path(f)
+        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
+    return total
+
+
 def read_posts(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, POSTS, POST_COLUMNS), ("post_id", "crawled_at"))
 
