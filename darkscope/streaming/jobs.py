@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkscope.operators.state import CurrentStateTable, is_complete, _fs
+from darkscope.operators.state import _fs, is_complete
 from darkscope.operators.tagging import risk_level, tag_categories
 from darkscope.functions.parsing import post_time
 from darkscope.functions.text import combined_text

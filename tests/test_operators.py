@@ -6,7 +6,6 @@ import math
 import os
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from darkscope.operators import graph as G
