@@ -477,3 +477,16 @@ SELECT listing_id, scraped_at,
                     CASE WHEN urgency > 0 THEN 'urgency' END, CASE WHEN technical > 0 THEN 'technical' END],
                    lambda x: x IS NOT NULL)[1:3] AS top_factors
 FROM pts"""
+
+SELLER_THREAT_PROFILE_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS) + """
+, r AS (SELECT DISTINCT listing_id, scraped_at, risk_score FROM (""" + LISTING_RISK_SCORE_SQL + """)),
+s AS (SELECT p.seller, count(*) AS listings, count(*) FILTER (WHERE len(c.categories) > 0) AS threat_listings,
+             avg(p.price_usd) AS mean_price, max(r.risk_score) AS max_risk_score
+      FROM p JOIN cats c ON c._rid = p._rid
+      JOIN r ON r.listing_id = p.listing_id AND r.scraped_at = p.scraped_at
+      WHERE p.seller IS NOT NULL GROUP BY p.seller),
+sc AS (SELECT seller, list(category ORDER BY category_pos) AS categories
+       FROM (SELECT DISTINCT p.seller, t.category, t.category_pos FROM p JOIN tags t ON t._rid = p._rid
+             WHERE p.seller IS NOT NULL) GROUP BY seller)
+SELECT s.seller, listings, threat_listings, mean_price, max_risk_score, coalesce(sc.categories, []) AS categories
+FROM s LEFT JOIN sc ON sc.seller = s.seller"""
