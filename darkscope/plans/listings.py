@@ -14,7 +14,7 @@ from darkscope.operators.risk import printf_two_decimals, risk_columns, tone_col
 from darkscope.operators.sentiment import MARKET_CUTS, sentiment_band_filter, sentiment_label
 from darkscope.operators.tagging import risk_level
 from darkscope.plans.enriched import LISTING_KEY, listings_view, sentiment_of_text
-from darkscope.plans.reference_sql import LISTINGS_TEXT, ROW_CATS, TAGS, with_ctes
+from darkscope.plans.reference_sql import LISTINGS_TEXT, ROW_CATS, SENTIMENT, TAGS, with_ctes
 from darkscope.session import work_path
 from darkscope.sources.tables import LISTING_COLUMNS, Inputs
 
@@ -490,3 +490,15 @@ sc AS (SELECT seller, list(category ORDER BY category_pos) AS categories
              WHERE p.seller IS NOT NULL) GROUP BY seller)
 SELECT s.seller, listings, threat_listings, mean_price, max_risk_score, coalesce(sc.categories, []) AS categories
 FROM s LEFT JOIN sc ON sc.seller = s.seller"""
+
+LISTING_SENTIMENT_DISTRIBUTION_SQL = with_ctes(LISTINGS_TEXT, SENTIMENT) + """
+SELECT CASE WHEN sentiment > 0.7 THEN 'positive' WHEN sentiment < 0.3 THEN 'negative' ELSE 'neutral' END AS label,
+       count(*) AS listings, count(*) / sum(count(*)) OVER () AS share
+FROM sent GROUP BY 1"""
+
+SEARCH_THREAT_LISTINGS_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS, SENTIMENT) + """
+, th AS (SELECT p.*, c.categories, sent.sentiment FROM p JOIN cats c ON c._rid = p._rid
+         JOIN sent ON sent._rid = p._rid WHERE len(c.categories) > 0),
+b AS (SELECT CASE WHEN max(price_usd) > 0 THEN floor(max(price_usd)) ELSE 1000 END AS hi FROM th),
+k AS (SELECT th.* FROM th, b WHERE price_usd IS NOT NULL AND price_usd BETWEEN 0 AND b.hi)
+SELECT listing_id, scraped_at, title, price_usd, categories, sentiment, count(*) OVER () AS matches FROM k"""

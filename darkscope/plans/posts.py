@@ -13,7 +13,7 @@ from darkscope.operators.sentiment import FORUM_CUTS, sentiment_band_filter, sen
 from darkscope.operators.tagging import category_keyword_rows, risk_level
 from darkscope.plans.enriched import POST_KEY, posts_view
 from darkscope.sources.tables import POST_COLUMNS, Inputs
-from darkscope.plans.reference_sql import POSTED_AT, POSTS_TEXT, ROW_CATS, TAGS, with_ctes
+from darkscope.plans.reference_sql import POSTED_AT, POSTS_TEXT, ROW_CATS, SENTIMENT, TAGS, with_ctes
 
 
 def _view(spark: SparkSession, tables_dir: str, sentiment: bool = False):
@@ -365,3 +365,35 @@ ORDER BY md5('42:' || CAST(post_id AS VARCHAR) || ':' || strftime(crawled_at, '%
          forum_name NULLS FIRST, thread_title NULLS FIRST, username NULLS FIRST, user_type NULLS FIRST,
          post_content NULLS FIRST, datetime NULLS FIRST
 LIMIT 10000"""
+
+SCORE_POST_SENTIMENT_SQL = with_ctes(POSTS_TEXT, SENTIMENT) + """
+SELECT p.post_id, p.crawled_at, sent.sentiment FROM p JOIN sent ON sent._rid = p._rid"""
+
+_FORUM_LABEL = "CASE WHEN sentiment > 0.1 THEN 'positive' WHEN sentiment < -0.1 THEN 'negative' ELSE 'neutral' END"
+
+POST_SENTIMENT_LABELS_SQL = with_ctes(POSTS_TEXT, SENTIMENT) + """
+SELECT p.post_id, p.crawled_at, sent.sentiment, """ + _FORUM_LABEL + """ AS label
+FROM p JOIN sent ON sent._rid = p._rid"""
+
+POST_SENTIMENT_DISTRIBUTION_SQL = with_ctes(POSTS_TEXT, SENTIMENT) + """
+SELECT """ + _FORUM_LABEL + """ AS label, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share
+FROM sent GROUP BY 1"""
+
+CATEGORY_SENTIMENT_SUMMARY_SQL = with_ctes(POSTS_TEXT, TAGS, SENTIMENT) + """
+SELECT t.category, count(*) AS posts, avg(sent.sentiment) AS mean_sentiment,
+       count(*) FILTER (WHERE sent.sentiment < -0.1) / count(*) AS negative_share
+FROM tags t JOIN sent ON sent._rid = t._rid GROUP BY t.category"""
+
+MONTHLY_SENTIMENT_TREND_SQL = with_ctes(POSTS_TEXT, SENTIMENT) + """
+, m AS (SELECT last_day(""" + POSTED_AT.replace("datetime", "p.datetime") + """) AS month_end, sent.sentiment
+        FROM p JOIN sent ON sent._rid = p._rid)
+SELECT month_end, count(*) AS posts, avg(sentiment) AS mean_sentiment,
+       count(*) FILTER (WHERE sentiment > 0.1) AS positive,
+       count(*) FILTER (WHERE sentiment BETWEEN -0.1 AND 0.1) AS neutral,
+       count(*) FILTER (WHERE sentiment < -0.1) AS negative
+FROM m WHERE month_end IS NOT NULL GROUP BY 1"""
+
+FILTER_POSTS_BY_SENTIMENT_BAND_SQL = with_ctes(POSTS_TEXT, TAGS, ROW_CATS, SENTIMENT) + """
+SELECT p.post_id, p.crawled_at, p.forum_name, sent.sentiment
+FROM p JOIN cats c ON c._rid = p._rid JOIN sent ON sent._rid = p._rid
+WHERE len(c.categories) > 0 AND sent.sentiment < 0.3"""

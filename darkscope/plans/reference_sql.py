@@ -55,3 +55,42 @@ CASE WHEN regexp_matches(regexp_replace(datetime, '^\\s+|\\s+$', '', 'g'),
 
 def with_ctes(*ctes: str) -> str:
     return "WITH " + ",".join(ctes) + "\n"
+
+
+# Sentiment of every row of ``p`` as ``sent(_rid, sentiment)``: tokens with their 1-based
+# positions, the lexicon joined on each token, booster and negation words among the three
+# tokens before it, the weight around the first "but", then emphasis and normalisation.
+def _look_back(list_cte: str, value: float | None) -> str:
+    steps = (0.293, 0.27835, 0.2637)
+    parts = []
+    for j in (1, 2, 3):
+        hit = f"(u.i > {j} AND list_contains({list_cte}.w, u.toks[u.i - {j}]))"
+        parts.append(f"CASE WHEN {hit} THEN {steps[j - 1] if value is None else value} ELSE 0 END")
+    return " + ".join(parts)
+
+
+SENTIMENT = """
+boost AS (SELECT coalesce(list(term), []) AS w FROM term_lists WHERE list_name = 'booster'),
+neg AS (SELECT coalesce(list(term), []) AS w FROM term_lists WHERE list_name = 'negation'),
+tk AS (SELECT _rid, _text, regexp_extract_all(_text, '[\\pL\\pN_'']+') AS toks FROM p),
+u AS (SELECT _rid, toks, coalesce(list_position(toks, 'but'), 0) AS bp,
+             unnest(range(1, len(toks) + 1)) AS i FROM tk),
+v AS (SELECT u.*, l.valence AS v FROM u JOIN sentiment_lexicon l ON l.term = u.toks[u.i]),
+c AS (SELECT u._rid,
+             (u.v + sign(u.v) * (""" + _look_back("boost", None).replace("u.toks", "u.toks") + """))
+             * pow(-0.74, """ + _look_back("neg", 1) + """)
+             * CASE WHEN u.bp = 0 THEN 1.0 WHEN u.i < u.bp THEN 0.5 WHEN u.i > u.bp THEN 1.5 ELSE 1.0 END AS x
+      FROM v AS u, boost, neg),
+s AS (SELECT _rid, sum(x) AS s FROM c GROUP BY _rid),
+e AS (SELECT tk._rid, s.s,
+             least(length(tk._text) - length(replace(tk._text, '!', '')), 4) * 0.292
+             + CASE WHEN length(tk._text) - length(replace(tk._text, '?', '')) > 3 THEN 0.96
+                    WHEN length(tk._text) - length(replace(tk._text, '?', '')) > 1
+                    THEN (length(tk._text) - length(replace(tk._text, '?', ''))) * 0.18 ELSE 0 END AS emph
+      FROM tk LEFT JOIN s ON s._rid = tk._rid),
+sent AS (SELECT _rid,
+                CASE WHEN s IS NULL THEN 0.0
+                     ELSE round((CASE WHEN s > 0 THEN s + emph WHEN s < 0 THEN s - emph ELSE 0 END)
+                                / sqrt(pow(CASE WHEN s > 0 THEN s + emph WHEN s < 0 THEN s - emph ELSE 0 END, 2) + 15), 4)
+                END AS sentiment
+         FROM e)"""
