@@ -502,3 +502,48 @@ SEARCH_THREAT_LISTINGS_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS, SENTIMENT)
 b AS (SELECT CASE WHEN max(price_usd) > 0 THEN floor(max(price_usd)) ELSE 1000 END AS hi FROM th),
 k AS (SELECT th.* FROM th, b WHERE price_usd IS NOT NULL AND price_usd BETWEEN 0 AND b.hi)
 SELECT listing_id, scraped_at, title, price_usd, categories, sentiment, count(*) OVER () AS matches FROM k"""
+
+ENRICH_LISTINGS_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS, SENTIMENT) + """
+SELECT p.listing_id, p.scraped_at, p.seller, p.category, p.price, p.price_usd, p._text AS combined_text,
+       c.categories AS threat_categories, len(c.categories) > 0 AS is_threat, sent.sentiment
+FROM p JOIN cats c ON c._rid = p._rid JOIN sent ON sent._rid = p._rid"""
+
+EXPORT_THREAT_SEARCH_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS, SENTIMENT) + """
+, th AS (SELECT p.*, c.categories, sent.sentiment FROM p JOIN cats c ON c._rid = p._rid
+         JOIN sent ON sent._rid = p._rid WHERE len(c.categories) > 0),
+b AS (SELECT CASE WHEN max(price_usd) > 0 THEN floor(max(price_usd)) ELSE 1000 END AS hi FROM th)
+SELECT listing_id, title, description, price, seller, category, seller_location, availability,
+       quantity_in_stock, scraped_at, price_usd, categories AS threat_categories, sentiment
+FROM th, b WHERE price_usd IS NOT NULL AND price_usd BETWEEN 0 AND b.hi"""
+
+_TONE_COUNTS = """
+, hits AS (SELECT p._rid, l.list_name, count(*) AS n
+           FROM p JOIN term_lists l ON l.list_name LIKE 'tone_%' AND contains(p._text, l.term) GROUP BY 1, 2),
+tone AS (SELECT p._rid,
+                coalesce(sum(n) FILTER (WHERE list_name = 'tone_positive'), 0) AS positive,
+                coalesce(sum(n) FILTER (WHERE list_name = 'tone_service'), 0) AS service,
+                coalesce(sum(n) FILTER (WHERE list_name = 'tone_negative'), 0) AS negative,
+                coalesce(sum(n) FILTER (WHERE list_name = 'tone_concealment'), 0) AS concealment,
+                coalesce(sum(n) FILTER (WHERE list_name = 'tone_technical'), 0) AS technical
+         FROM p LEFT JOIN hits h ON h._rid = p._rid GROUP BY 1)"""
+_MARKET_BAND = "CASE WHEN sent.sentiment > 0.7 THEN 'positive' WHEN sent.sentiment < 0.3 THEN 'negative' ELSE 'neutral' END"
+
+LISTING_TONE_EXPLANATION_SQL = with_ctes(LISTINGS_TEXT, SENTIMENT) + _TONE_COUNTS + """
+SELECT p.listing_id, p.scraped_at, sent.sentiment, """ + _MARKET_BAND + """ AS tone_band,
+       printf('%.2f', sent.sentiment) AS score_text,
+       list_filter([CASE WHEN positive > 0 THEN 'positive' END, CASE WHEN service > 0 THEN 'service' END,
+                    CASE WHEN negative > 0 THEN 'negative' END, CASE WHEN concealment > 0 THEN 'concealment' END,
+                    CASE WHEN technical > 2 THEN 'technical' END], lambda x: x IS NOT NULL)[1:3] AS tone_factors
+FROM p JOIN sent ON sent._rid = p._rid JOIN tone ON tone._rid = p._rid"""
+
+LISTING_ALERT_FEED_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS, SENTIMENT) + """
+, r AS (SELECT DISTINCT listing_id, scraped_at, risk_score, risk_band FROM (""" + LISTING_RISK_SCORE_SQL + """))
+SELECT p.listing_id, p.scraped_at, p.title,
+       CASE WHEN length(coalesce(p.description, '')) > 200 THEN substring(p.description, 1, 200) || '...'
+            ELSE coalesce(p.description, '') END AS description_short,
+       p.price, p.seller, p.category, c.categories AS detected_categories,
+       CASE WHEN len(c.categories) >= 2 THEN 'HIGH' ELSE 'MEDIUM' END AS risk_level,
+       r.risk_score, r.risk_band, """ + _MARKET_BAND + """ AS tone_band
+FROM p JOIN cats c ON c._rid = p._rid JOIN sent ON sent._rid = p._rid
+JOIN r ON r.listing_id = p.listing_id AND r.scraped_at = p.scraped_at
+WHERE len(c.categories) > 0"""
