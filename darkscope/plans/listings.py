@@ -547,3 +547,15 @@ SELECT p.listing_id, p.scraped_at, p.title,
 FROM p JOIN cats c ON c._rid = p._rid JOIN sent ON sent._rid = p._rid
 JOIN r ON r.listing_id = p.listing_id AND r.scraped_at = p.scraped_at
 WHERE len(c.categories) > 0"""
+
+PREVIEW_LISTINGS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY listing_id, scraped_at) AS INT) AS ordinal, listing_id, scraped_at,
+       title, price, seller, category, seller_location, availability, quantity_in_stock
+FROM market_listings ORDER BY listing_id, scraped_at LIMIT 50"""
+
+LISTING_SENTIMENT_CAPPED_SQL = with_ctes(LISTINGS_TEXT, SENTIMENT) + """
+, texts AS (SELECT _text, row_number() OVER (ORDER BY md5('42:' || _text), _text) AS k
+            FROM (SELECT DISTINCT _text FROM p))
+SELECT p.listing_id, p.scraped_at, CASE WHEN t.k <= 25000 THEN sent.sentiment ELSE 0.0 END AS sentiment,
+       t.k <= 25000 AS scored
+FROM p JOIN sent ON sent._rid = p._rid JOIN texts t ON t._text = p._text"""
