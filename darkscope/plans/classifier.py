@@ -259,3 +259,33 @@ st AS (SELECT term, sum(tf * c) AS count, sum(c) AS df FROM per_doc GROUP BY ter
 n AS (SELECT sum(c) AS n FROM tr)
 SELECT term, CAST(count AS BIGINT) AS count, CAST(df AS BIGINT) AS df, ln((1 + n.n) / (1 + df)) + 1 AS idf
 FROM st, n ORDER BY count DESC, term LIMIT 1000"""
+
+TFIDF_VECTORS_SQL = "WITH v AS (" + TFIDF_VOCABULARY_SQL + """),
+d AS (SELECT row_number() OVER () AS _rid, post_id, crawled_at,
+             lower(coalesce(thread_title, '') || ' ' || coalesce(post_content, '')) AS _text FROM forum_posts),
+tok AS (SELECT _rid, post_id, crawled_at, unnest(regexp_extract_all(_text, '[\\pL\\pN_]{2,}')) AS term FROM d),
+tf AS (SELECT _rid, any_value(post_id) AS post_id, any_value(crawled_at) AS crawled_at, tok.term, count(*) AS tf
+       FROM tok JOIN v ON v.term = tok.term GROUP BY _rid, tok.term),
+raw AS (SELECT tf.*, tf.tf * v.idf AS r FROM tf JOIN v ON v.term = tf.term)
+SELECT post_id, crawled_at, term, r / sqrt(sum(r * r) OVER (PARTITION BY _rid)) AS weight FROM raw"""
+
+NAIVE_BAYES_MODEL_SQL = "WITH s AS (" + STRATIFIED_SPLIT_SQL + "), vec AS (" + TFIDF_VECTORS_SQL + """),
+v AS (SELECT term FROM (""" + TFIDF_VOCABULARY_SQL + """)),
+keys AS (SELECT post_id, crawled_at, any_value(is_threat) AS is_threat,
+                count(*) FILTER (WHERE NOT is_test) AS c FROM s GROUP BY 1, 2),
+w1 AS (SELECT post_id, crawled_at, term, any_value(weight) AS weight FROM vec GROUP BY 1, 2, 3),
+wtc AS (SELECT k.is_threat, w1.term, sum(k.c * w1.weight) AS w_tc
+        FROM w1 JOIN keys k ON k.post_id = w1.post_id AND k.crawled_at = w1.crawled_at GROUP BY 1, 2),
+cls AS (SELECT is_threat, sum(c) AS n_c FROM keys GROUP BY 1 HAVING sum(c) > 0),
+grid AS (SELECT cls.is_threat, cls.n_c, v.term, coalesce(wtc.w_tc, 0) AS w_tc
+         FROM cls CROSS JOIN v LEFT JOIN wtc ON wtc.is_threat = cls.is_threat AND wtc.term = v.term),
+tot AS (SELECT is_threat, sum(w_tc) AS w_c FROM grid GROUP BY 1)
+SELECT g.is_threat, g.term, ln((g.w_tc + 1) / (t.w_c + (SELECT count(*) FROM v))) AS log_prob,
+       ln(g.n_c / (SELECT sum(n_c) FROM cls)) AS log_prior
+FROM grid g JOIN tot t ON t.is_threat = g.is_threat"""
+
+TOP_PREDICTIVE_TERMS_SQL = "WITH m AS (" + NAIVE_BAYES_MODEL_SQL + """),
+d AS (SELECT a.term, a.log_prob - b.log_prob AS diff FROM m a JOIN m b ON a.term = b.term
+      WHERE a.is_threat AND NOT b.is_threat)
+SELECT CAST(row_number() OVER (ORDER BY diff DESC, term) AS INT) AS rank, term, diff
+FROM d ORDER BY diff DESC, term LIMIT 20"""
