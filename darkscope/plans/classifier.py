@@ -289,3 +289,28 @@ d AS (SELECT a.term, a.log_prob - b.log_prob AS diff FROM m a JOIN m b ON a.term
       WHERE a.is_threat AND NOT b.is_threat)
 SELECT CAST(row_number() OVER (ORDER BY diff DESC, term) AS INT) AS rank, term, diff
 FROM d ORDER BY diff DESC, term LIMIT 20"""
+
+NAIVE_BAYES_PREDICTIONS_SQL = "WITH s AS (" + STRATIFIED_SPLIT_SQL + "), m AS (" + NAIVE_BAYES_MODEL_SQL + \
+    "), vec AS (" + TFIDF_VECTORS_SQL + """),
+keys AS (SELECT post_id, crawled_at, any_value(is_threat) AS actual,
+                count(*) FILTER (WHERE is_test) AS c FROM s GROUP BY 1, 2 HAVING count(*) FILTER (WHERE is_test) > 0),
+w1 AS (SELECT post_id, crawled_at, term, any_value(weight) AS weight FROM vec GROUP BY 1, 2, 3),
+pri AS (SELECT DISTINCT is_threat, log_prior FROM m),
+sc AS (SELECT k.post_id, k.crawled_at, pri.is_threat,
+              any_value(pri.log_prior) + coalesce(sum(w1.weight * m.log_prob), 0) AS score
+       FROM keys k CROSS JOIN pri
+       LEFT JOIN w1 ON w1.post_id = k.post_id AND w1.crawled_at = k.crawled_at
+       LEFT JOIN m ON m.is_threat = pri.is_threat AND m.term = w1.term
+       GROUP BY 1, 2, 3),
+pred AS (SELECT post_id, crawled_at,
+                coalesce(max(score) FILTER (WHERE is_threat), -1e308) >
+                coalesce(max(score) FILTER (WHERE NOT is_threat), -1e308) AS predicted
+         FROM sc GROUP BY 1, 2)
+SELECT k.post_id, k.crawled_at, k.actual, p.predicted
+FROM keys k JOIN pred p ON p.post_id = k.post_id AND p.crawled_at = k.crawled_at, range(k.c) AS r(i)"""
+
+CONFUSION_MATRIX_SQL = "WITH pr AS (" + NAIVE_BAYES_PREDICTIONS_SQL + """)
+SELECT g.actual, g.predicted, count(pr.actual) AS rows
+FROM (SELECT a AS actual, b AS predicted FROM (VALUES (false), (true)) x(a), (VALUES (false), (true)) y(b)) g
+LEFT JOIN pr ON pr.actual = g.actual AND pr.predicted = g.predicted
+GROUP BY 1, 2"""
