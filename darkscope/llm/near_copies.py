@@ -31,6 +31,8 @@ SIMILARITY_PERCENT = 75
 #: A pair at the threshold shares no band with a probability of 5 in a million.
 BANDS, BAND_SIZE = 32, 4
 BINS = BANDS * BAND_SIZE
+#: Documents and shingles that are compared at once within a bucket.
+BLOCK_ROWS, BLOCK_COLUMNS = 512, 4096
 
 
 def sketches(sets: list[np.ndarray]) -> np.ndarray:
@@ -105,6 +107,56 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(similar(F.col("set_a"), F.col("set_b"))).select("node_a", "node_b"))
 
 
+def links_between_parts(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Similar pairs that share a bucket but belong to different parts, found by exact comparison.
+
+    A large bucket is dealt into blocks of rows, and every two blocks meet in one group; only the
+    links leave the task.
+    """
+    sizes = members.groupBy("bucket").agg(
+        F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"),
+        F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = (
+        members.join(sizes, "bucket").withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("bucket", "doc_id", "part", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+    return (dealt.join(sets, "doc_id").groupBy("bucket", "i", "j")
+            .applyInArrow(compare_block, "node_a long, node_b long").distinct())
+
+
+def compare_block(block: pa.Table) -> pa.Table:
+    """Similar pairs of a block whose parts differ.
+
+    Intersections are counted as products of 0/1 matrices over the shingles that occur repeatedly.
+    """
+    ids, part, own = (block[c].to_numpy() for c in ("doc_id", "part", "own"))
+    lists = block["shingles"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    names, column, counts = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(ids)), sizes)
+    repeated = counts > 1
+    column, row = (np.cumsum(repeated) - 1)[column[repeated[column]]], row[repeated[column]]
+    labels, at = np.unique(part, return_inverse=True)
+    rest = np.flatnonzero(at != np.bincount(at).argmax())  # every pair of two parts has a member outside the largest
+    shared = np.zeros((len(rest), len(ids)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, row = column[order], row[order]
+    for start in range(0, int(repeated.sum()), BLOCK_COLUMNS):
+        a, b = np.searchsorted(column, (start, start + BLOCK_COLUMNS))
+        has = np.zeros((len(ids), BLOCK_COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        shared += has[rest] @ has.T
+    union = sizes[rest][:, None] + sizes[None, :] - shared
+    linked = (100 * shared >= SIMILARITY_PERCENT * union) & (part[rest][:, None] != part[None, :])
+    if (own != own[0]).any():
+        linked &= own[rest][:, None] != own[None, :]
+    x, y = np.nonzero(linked)
+    x = rest[x]
+    return pa.table({"node_a": np.minimum(ids[x], ids[y]), "node_b": np.maximum(ids[x], ids[y])})
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id of the document's group."""
     scratch = Scratch(docs.sparkSession, "near_copies")
@@ -130,15 +182,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     links = scratch.store(verified(tested, sets))
     roots = component_roots(links)
 
-    placed = ranked.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+    others = ranked.join(hubs, "bucket").where(F.col("doc_id") != F.col("hub.doc_id")).select("bucket", "doc_id") \
+        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part"))
-    split = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_members = scratch.store(placed.join(split, "bucket", "left_semi"))
-    a = open_members.select("bucket", F.col("doc_id").alias("node_a"), F.col("part").alias("part_a"))
-    b = open_members.select("bucket", F.col("doc_id").alias("node_b"), F.col("part").alias("part_b"))
-    rest = (a.join(b, "bucket").where("node_a < node_b AND part_a != part_b").select("node_a", "node_b")
-            .distinct().join(tested, ["node_a", "node_b"], "left_anti"))
-    more = scratch.store(verified(rest, sets))
+    more = scratch.store(links_between_parts(others, sets))
     groups = component_roots(links.unionByName(more))
 
     owners = classes.select(*content, F.col("doc_id").alias("node")).join(groups, "node", "left") \
