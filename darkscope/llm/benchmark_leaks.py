@@ -83,6 +83,7 @@ class ItemIndex:
         self.first = np.zeros(1 << 16, bool)
         self.first[(self.words[self.starts] & np.uint64(0xFFFF)).astype(np.int64)] = True
         self.limit = (sizes * EDITED_SHARE).astype(int)
+        self.distinct = [set(self.words[a:b].tolist()) for a, b in zip(self.bounds[:-1], self.bounds[1:], strict=True)]
         self.tables = []
         for walk in range(WALKS):
             keys = walk_keys(self.words, self.starts, self.bounds[self.owner + 1], walk) if len(self.starts) else \
@@ -117,6 +118,8 @@ class ItemIndex:
             piece = words[max(begin - slack, bounds[row]):min(begin + b - a + slack, bounds[row + 1])]
             same = begin >= bounds[row] and np.array_equal(words[begin:begin + b - a], self.words[a:b]) \
                 and begin + b - a <= bounds[row + 1]
+            if not same and len(self.distinct[item].difference(piece.tolist())) > slack:
+                continue  # every word that the piece lacks costs an edit
             distance = 0 if same else edit_distance(self.words[a:b], piece)
             if distance <= slack:
                 found[row][int(item)] = min(distance, found[row].get(int(item), distance))
