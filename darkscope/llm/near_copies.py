@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from darkscope.llm.shingles import mixed, shingle_sets
 from darkscope.llm.tables import Scratch, byte_buffer, read_documents, row_blocks
@@ -65,7 +66,11 @@ def band_keys(sketch: np.ndarray) -> np.ndarray:
     return keys
 
 
-@F.arrow_udf("n_shingles long, set_a long, set_b long, bands array<long>")
+SIGNATURE = StructType([StructField("n_shingles", LongType()), StructField("set_a", LongType()),
+                        StructField("set_b", LongType()), StructField("bands", ArrayType(LongType()))])
+
+
+@F.arrow_udf(SIGNATURE)
 def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Size, two fingerprints and band keys of the shingle set of a text."""
     for texts in batches:
@@ -83,7 +88,7 @@ def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             [*flat[:3], pa.ListArray.from_arrays(offsets, flat[3])], ["n_shingles", "set_a", "set_b", "bands"])
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(ArrayType(LongType()))
 def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The shingle set of a text."""
     for texts in batches:

@@ -6,8 +6,6 @@ with fewer words than a shingle has one shingle, its whole word sequence; one wi
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 SHINGLE_WORDS = 5
@@ -22,13 +20,23 @@ def mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=4)
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse modulo 2**64, up to the exponent n."""
-    up = np.full(n + 1, MULTIPLIER, np.uint64)
-    down = np.full(n + 1, pow(MULTIPLIER, -1, 2**64), np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+class Powers:
+    """Powers of the multiplier and of its inverse modulo 2**64, in tables that grow on demand."""
+
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n + 1:
+            size = max(1 << n.bit_length(), 1 << 16)
+            up = np.full(size, MULTIPLIER, np.uint64)
+            down = np.full(size, pow(MULTIPLIER, -1, 2**64), np.uint64)
+            up[0] = down[0] = 1
+            self.up, self.down = np.cumprod(up), np.cumprod(down)
+        return self.up, self.down
+
+
+POWERS = Powers()
 
 
 def lower_and_spaces() -> tuple[np.ndarray, np.ndarray]:
@@ -53,8 +61,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     cuts = cuts[inside[cuts] & inside[cuts + 1]]  # a word of one text touches a word of the next
     begins[cuts] = ends[cuts] = True
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends)
-    size = 1 << max(int(len(data)).bit_length(), 16)
-    up, down = powers(size)
+    up, down = POWERS.upto(len(data))
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(BYTE_CODES[LOWER[data]] * up[:len(data)])))
     hashes = mixed((total[stops] - total[starts]) * down[starts])
     return hashes, np.searchsorted(starts, offsets)
