@@ -62,28 +62,39 @@ def graph_summary(edges: DataFrame) -> DataFrame:
                                  "nodes long, edges long, density double")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with the smallest node of its component, and the component size.
-
-    Min-label propagation: each round every node takes the smallest label among itself
-    and its neighbours, until no label changes. Each round's labels are written to the
-    checkpoint folder, so the lineage stays one round long and a lost executor only
-    recomputes the current round. Partial aggregation keeps hub nodes cheap.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Map every node with a neighbour (``node``) to the smallest node it can reach (``component``).
+
+    Links run from a node to a smaller one. Every round first points the upper end of each link at
+    the smallest neighbour of its lower end, then gathers the lower ends of each node under the
+    smallest of them. This shortens paths to a constant number of steps in a number of rounds that
+    grows with the logarithm of the component, and runs until nothing changes. Each round is
+    checkpointed, so that a lost executor repeats one round at most.
     """
-    both = (edges.select(F.col("node_a").alias("src"), F.col("node_b").alias("dst"))
-            .unionByName(edges.select(F.col("node_b").alias("src"), F.col("node_a").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True))
-    nodes = edges.select(F.explode(F.array("node_a", "node_b")).alias("node")).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                  .select(F.col("dst").alias("node"), "label"))
-        new = (labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-               .checkpoint(eager=True))
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+    links = (edges.where(F.col("node_a") != F.col("node_b"))
+             .select(F.greatest("node_a", "node_b").alias("node"), F.least("node_a", "node_b").alias("below"))
+             .distinct().checkpoint())
+    seen = None
+    while (state := links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "below"))).first()) != seen:
+        seen = state
+        lowest = links.groupBy(F.col("node").alias("below")).agg(F.min("below").alias("lowest"))
+        links = (links.join(lowest, "below", "left")
+                 .select("node", F.coalesce("lowest", "below").alias("below")).distinct())
+        lowest = links.groupBy("node").agg(F.min("below").alias("lowest"))
+        links = (links.join(lowest, "node")
+                 .select(F.explode(F.array(F.struct("node", F.col("lowest").alias("below")),
+                                           F.struct(F.col("below").alias("node"), F.col("lowest").alias("below"))))
+                         .alias("link"))
+                 .select("link.*").where(F.col("node") != F.col("below")).distinct().checkpoint())
+    roots = links.select(F.col("below").alias("node")).distinct()
+    return links.withColumnRenamed("below", "component").unionByName(
+        roots.withColumn("component", F.col("node")))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node with the smallest node of its component, and the component size."""
+    alone = edges.select(F.explode(F.array("node_a", "node_b")).alias("node")).withColumn("component", F.col("node"))
+    labels = (component_roots(edges).unionByName(alone)
+              .groupBy("node").agg(F.min("component").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
