@@ -233,7 +233,10 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
 
 def frequent_spans(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
-    """Repeated strings around very frequent anchors: those whose hash is counted more than once."""
+    """Repeated strings around very frequent anchors: all but those whose hash is counted once.
+
+    Only the exceptions travel back to their texts, so a string that many texts share costs no join.
+    """
 
     @F.arrow_udf("array<struct<at: int, hash_a: long, hash_b: long>>")
     def strings(text: pa.Array, anchors: pa.Array) -> pa.Array:
@@ -255,13 +258,28 @@ def frequent_spans(texts: DataFrame, places: DataFrame, length: int) -> DataFram
             ["at", "hash_a", "hash_b"])
         return pa.ListArray.from_arrays(pa.array(offsets), items)
 
-    anchors = places.groupBy("doc_id").agg(F.collect_list("at").alias("anchors"), F.min("key").alias("key"))
+    anchors = places.groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
     found = (texts.select("doc_id", "scope", "text").join(anchors, "doc_id")
              .select("doc_id", "scope", F.explode(strings("text", "anchors")).alias("s")).select("doc_id", "scope", "s.*"))
-    string = ["scope", "hash_a", "hash_b"]
-    often = found.groupBy(*string).agg(F.count("*").alias("n")).where("n > 1")
-    return found.join(often, string, "left_semi").select(
-        "doc_id", F.col("at").alias("start"), (F.col("at") + length).alias("stop"))
+    single = found.groupBy("scope", "hash_a", "hash_b").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("place")).where("n = 1").select("place.*")
+
+    @F.arrow_udf("array<struct<start: int, stop: int>>")
+    def repeated(size: pa.Array, anchors: pa.Array, singles: pa.Array) -> pa.Array:
+        spans = []
+        for i, n in enumerate((size.to_numpy() - length + 1).tolist()):
+            at = anchors[i].values.to_numpy()
+            again = covered(np.clip(at - length + 1, 0, n), np.clip(at + 1, 0, n), n)
+            if singles[i].is_valid:
+                again[singles[i].values.to_numpy()] = False
+            edges = np.flatnonzero(np.diff(np.concatenate(([0], again.astype(np.int8), [0]))))
+            spans.append([{"start": a, "stop": b - 1 + length} for a, b in edges.reshape(-1, 2).tolist()])
+        return pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
+
+    return (
+        texts.select("doc_id", F.octet_length("text").alias("size")).join(anchors, "doc_id")
+        .join(single.groupBy("doc_id").agg(F.collect_list("at").alias("singles")), "doc_id", "left")
+        .select("doc_id", F.explode(repeated("size", "anchors", "singles")).alias("s")).select("doc_id", "s.*"))
 
 
 REMAINDER = StructType([StructField("kept", BinaryType()), StructField("n_removed", LongType()),
