@@ -20,8 +20,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Remove lines that resemble a line of an earlier document."""
-    return line_copies.remove_line_copies(docs)
+    """Remove lines that resemble an earlier one, and the documents that consist of such lines only."""
+    return line_copies.remove_line_copies(docs, drop_emptied=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

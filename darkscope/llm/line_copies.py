@@ -114,19 +114,24 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("place").distinct())
 
 
-def remove_line_copies(docs: DataFrame) -> DataFrame:
-    """The documents without the lines that resemble an earlier one; all columns stay."""
+def remove_line_copies(docs: DataFrame, drop_emptied: bool = False) -> DataFrame:
+    """The documents without the lines that resemble an earlier one; all columns stay.
+
+    With ``drop_emptied``, documents that lose all their text this way go too.
+    """
     scratch = Scratch(docs.sparkSession, "line_copies")
     copies = similar_earlier_lines(docs.select("doc_id", "text"), scratch)
     gone = copies.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed lines"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains("removed lines", i))
-    return (
+    remaining = (
         docs.join(gone, "doc_id", "left")
         .withColumn("text", F.when(F.col("removed lines").isNull(), F.col("text"))
                     .otherwise(F.array_join(kept, "\n")))
-        .drop("removed lines").select(*docs.columns)
     )
+    if drop_emptied:
+        remaining = remaining.where(F.col("removed lines").isNull() | (F.trim("text") != ""))
+    return remaining.select(*docs.columns)
 
 
 def documents_without_line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

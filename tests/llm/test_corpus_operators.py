@@ -68,6 +68,8 @@ def test_line_copies_keep_the_first(odd_docs):
     assert kept[0] == texts[0] and kept[1] == kept[2] == ""
     assert kept[10] == texts[10].split("\n")[1]
     assert all(kept[i] == texts[i] for i in (3, 4, 5, 6, 7, 8, 9, 11, 12))
+    rest = line_copies.remove_line_copies(odd_docs, drop_emptied=True)
+    assert {r.doc_id for r in rest.collect()} == set(texts) - {1, 2}
 
 
 def test_tokens_match_the_reference_encoder(spark):
