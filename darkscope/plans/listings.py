@@ -79,7 +79,7 @@ def trending_threats(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFr
     aggs = [F.count_if(R.has_category("threat_categories", name)).alias(f"_c{i}_listings")
             for i, (name, _, _) in enumerate(tax.categories)]
     per = R.category_stack(v.agg(F.count("*").alias("_all"), *aggs), ["_all"], tax, ["listings"])
-    per = per.withColumn("pct", F.round(F.col("listings") * 100.0 / F.col("_all"), 1))
+    per = per.withColumn("pct", F.coalesce(F.round(F.try_divide(F.col("listings") * 100.0, F.col("_all")), 1), F.lit(0.0)))
     out = R.ranked(per, [F.col("listings").desc(), F.col("category_pos").asc()], k)
     return out.select("rank", "category", "listings", "pct")
 

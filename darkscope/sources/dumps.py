@@ -80,6 +80,7 @@ def line_transition(texts: pd.Series) -> pd.DataFrame:
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def split_csv_record(records: pd.Series) -> pd.Series:
     """Fields of one CSV record (double quotes, doubled quote as a literal, no trimming)."""
+    csv.field_size_limit(2**31 - 1)  # fields may be of any length
     out = []
     for r in records:
         rows = list(csv.reader(io.StringIO(r, newline=""), strict=False))

@@ -10,7 +10,7 @@ checkpoint resumes exactly where it stopped:
   tables keyed by the batch id, so a batch replayed after a failure is skipped.
 
 Exact repeats of a crawl carry the same ``crawled_at`` and arrive together in crawl order,
-so de-duplication keeps state only within a watermark on the crawl time.
+so de-duplication keeps the key of every crawl it has seen.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ from darkscope.session import work_path
 from darkscope.sources.tables import LISTINGS, POSTS, Inputs, Taxonomy, table_path
 from darkscope.plans.reference_sql import POSTED_AT, POSTS_TEXT, ROW_CATS, TAGS, with_ctes
 
-DEDUP_WATERMARK = "1 hour"
-
 
 def stream_of(spark: SparkSession, source: str, schema, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -45,11 +43,12 @@ def _run(writer) -> None:
 
 
 def unique_crawls(posts: DataFrame) -> DataFrame:
-    """Drop exact re-deliveries: rows equal in ``post_id`` and ``crawled_at`` are copies."""
-    # Watermarks need a zoned timestamp; in the UTC session the cast keeps the instant.
-    return (posts.withColumn("_event", F.col("crawled_at").cast("timestamp"))
-            .withWatermark("_event", DEDUP_WATERMARK)
-            .dropDuplicates(["post_id", "crawled_at", "_event"]).drop("_event"))
+    """Drop exact re-deliveries: rows equal in ``post_id`` and ``crawled_at`` are copies.
+
+    Crawls can arrive any time after they were made, so the keys seen are kept for good and no
+    watermark discards a late one.
+    """
+    return posts.dropDuplicates(["post_id", "crawled_at"])
 
 
 def tagged(posts: DataFrame, taxonomy: Taxonomy) -> DataFrame:

@@ -173,3 +173,9 @@ def test_enrichment_keeps_every_row(spark, small_dir, scratch):
     again = ingest.enrich_posts(spark, small_dir, store_dir=scratch)
     assert again.count() == posts.count()
     assert len([p for p in os.listdir(scratch) if not p.startswith(".")]) == 1
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(210)], "node_a long, node_b long")
+    rows = G.connected_components(chain).select("component", "size").distinct().collect()
+    assert [tuple(r) for r in rows] == [(0, 211)]
