@@ -59,16 +59,34 @@ def materialize(df: DataFrame, root: str, fingerprint: str, partition_by=()) ->
     return spark.read.parquet(path)
 
 
-def append_run(df: DataFrame, table: str, run_key: str | None = None,
-               column: str = "run_key") -> str:
-    """Append ``df`` to a table as the partition ``run_key``; the same key replaces itself.
+def complete_runs(spark: SparkSession, root: str) -> list[str]:
+    """Names of the completed writes under ``root``, one for each input that was applied."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(n for n in names if is_complete(spark, f"{root.rstrip('/')}/{n}"))
 
-    With no key given, the key is the fingerprint of the files ``df`` reads.
+
+def run_digest(runs: list[str]) -> str:
+    """Short name of a set of runs."""
+    return hashlib.sha256("/".join(sorted(runs)).encode()).hexdigest()[:24]
+
+
+def read_runs(spark: SparkSession, root: str) -> DataFrame | None:
+    """All rows that completed runs have written under ``root``, or None before the first."""
+    runs = complete_runs(spark, root)
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{n}" for n in runs]) if runs else None
+
+
+def append_new(df: DataFrame, root: str, run: str) -> None:
+    """Append the rows of ``df`` that the table under ``root`` lacks.
+
+    Repeated rows count: a row that ``df`` holds three times and the table once is added twice.
+    A run that has completed is not applied again, and an interrupted one starts afresh.
     """
-    key = run_key or input_fingerprint(df)
-    (df.withColumn(column, F.lit(key)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(table))
-    return key
+    stored = read_runs(df.sparkSession, root)
+    materialize(df if stored is None else df.exceptAll(stored.select(*df.columns)), root, run)
 
 
 def latest_per_key(rows: DataFrame, key: str, ts: str, counter: str,
@@ -96,11 +114,11 @@ def latest_per_key(rows: DataFrame, key: str, ts: str, counter: str,
 class CurrentStateTable:
     """A keyed current-state table kept as versioned snapshots.
 
-    Snapshot ``v<batch_id>`` holds ``state`` (the latest row per key) and ``keys`` (every
-    distinct ``(key, ts)`` seen, from which the version count and first time come).
-    ``merge(batch, batch_id)`` builds it from the previous snapshot and the batch; a batch id
-    that already has a complete snapshot is skipped, so replaying a batch after a restart
-    changes nothing, and the merge itself is order- and split-independent.
+    Snapshot ``v<number>-<batch_id>`` holds ``state`` (the latest row per key) and ``keys``
+    (every distinct ``(key, ts)`` seen, from which the version count and first time come).
+    ``merge(batch, batch_id)`` builds it from the newest snapshot and the batch, whatever name
+    the batch has. A batch id that already has a complete snapshot is skipped, so replaying a
+    batch after a restart changes nothing, and the merge is order- and split-independent.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, ts: str, counter: str,
@@ -108,31 +126,34 @@ class CurrentStateTable:
         self.spark, self.root = spark, root.rstrip("/")
         self.key, self.ts, self.counter, self.first_seen = key, ts, counter, first_seen
 
-    def _snapshots(self) -> list[int]:
+    def _snapshots(self) -> dict[str, int]:
+        """Number of the complete snapshot of every batch applied, in order."""
         fs, p = _fs(self.spark, self.root)
         if not fs.exists(p):
-            return []
-        ids = []
+            return {}
+        found = []
         for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and \
-                    is_complete(self.spark, f"{self.root}/{name}/state"):
-                ids.append(int(name[1:]))
-        return sorted(ids)
+            number, _, batch = st.getPath().getName().removeprefix("v").partition("-")
+            if number.isdigit() and is_complete(self.spark, f"{self._path(int(number), batch)}/state"):
+                found.append((int(number), batch))
+        return {batch: number for number, batch in sorted(found)}
+
+    def _path(self, number: int, batch: str) -> str:
+        return f"{self.root}/v{number}-{batch}"
 
     def current_path(self) -> str | None:
         snaps = self._snapshots()
-        return f"{self.root}/v{snaps[-1]}" if snaps else None
+        return self._path(*max((n, b) for b, n in snaps.items())) if snaps else None
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        target = f"{self.root}/v{batch_id}"
-        if is_complete(self.spark, f"{target}/state"):
+    def merge(self, batch: DataFrame, batch_id: int | str) -> None:
+        snaps = self._snapshots()
+        if str(batch_id) in snaps:
             return
-        prev = [s for s in self._snapshots() if s < batch_id]
+        base = self.current_path()
+        target = self._path(max(snaps.values(), default=-1) + 1, str(batch_id))
         cols = batch.columns
         rows, keys = batch.select(*cols), batch.select(self.key, self.ts)
-        if prev:
-            base = f"{self.root}/v{prev[-1]}"
+        if base:
             rows = self.spark.read.parquet(f"{base}/state").select(*cols).unionByName(rows)
             keys = self.spark.read.parquet(f"{base}/keys").unionByName(keys)
         keys.dropDuplicates().write.mode("overwrite").parquet(f"{target}/keys")

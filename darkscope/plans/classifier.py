@@ -17,7 +17,7 @@ from darkscope.operators.state import input_fingerprint
 from darkscope.operators.textstats import naive_bayes_udf, term_frequencies_udf, tfidf_weights_udf
 from darkscope.plans.enriched import POST_KEY, posts_view
 from darkscope.plans.reference_sql import POSTS_TEXT, ROW_CATS, TAGS, with_ctes
-from darkscope.session import work_path
+from darkscope.session import storage_path
 from darkscope.sources.tables import POST_COLUMNS, Inputs
 
 TEST_FRACTION = 0.2
@@ -220,7 +220,7 @@ def train_threat_classifier(spark: SparkSession, tables_dir: str,
     if not model.trainable():
         return spark.createDataFrame([], "post_id long, crawled_at timestamp_ntz, "
                                          "actual boolean, predicted boolean")
-    root = out_dir or work_path(spark, "classifier", input_fingerprint(model.inp.posts()))
+    root = out_dir or storage_path(spark, "classifier", input_fingerprint(model.inp.posts()))
     model.vocabulary().write.mode("overwrite").parquet(f"{root}/vocabulary")
     model.parameters().write.mode("overwrite").parquet(f"{root}/parameters")
     pred = model.predictions()

@@ -15,7 +15,8 @@ from darkscope.operators.sentiment import MARKET_CUTS, sentiment_band_filter, se
 from darkscope.operators.tagging import risk_level
 from darkscope.plans.enriched import LISTING_KEY, listings_view, sentiment_of_text
 from darkscope.plans.reference_sql import LISTINGS_TEXT, ROW_CATS, SENTIMENT, TAGS, with_ctes
-from darkscope.session import work_path
+from darkscope.operators.state import append_new, input_fingerprint
+from darkscope.session import storage_path
 from darkscope.sources.tables import LISTING_COLUMNS, Inputs
 
 LOG = logging.getLogger(__name__)
@@ -232,7 +233,7 @@ def export_threat_search(spark: SparkSession, tables_dir: str, categories=(), ba
     """
     _, v = _view(spark, tables_dir, sentiment=True)
     hits = threat_search(v, categories, band, low, high).select(*EXPORT_COLUMNS)
-    target = out_dir or work_path(spark, "exports", "threat_search")
+    target = out_dir or storage_path(spark, "exports", "threat_search")
     matches = export_csv(hits, target)
     LOG.info("exported %d matching threat listings to %s", matches, target)
     return hits
@@ -296,14 +297,13 @@ def listing_alert_feed(spark: SparkSession, tables_dir: str,
                        alerts_dir: str | None = None) -> DataFrame:
     """Alert records of every threat listing, appended to the alert table.
 
-    Each run writes its alerts under a run key derived from the listing rows, so appending
-    the same input twice replaces that run's partition instead of doubling it.
+    Only alerts that the table lacks are appended, so it holds one for every listing row however
+    often the job runs and however the listings grow.
     """
     inp, v = _view(spark, tables_dir, sentiment=True)
     alerts = alert_rows(v, inp.term_lists())
-    target = alerts_dir or work_path(spark, "alerts", "listing_alerts")
-    from darkscope.operators.state import append_run
-    append_run(alerts, target)
+    append_new(alerts, alerts_dir or storage_path(spark, "alerts", "listing_alerts", source=tables_dir),
+               input_fingerprint(inp.listings()))
     return alerts
 
 

@@ -1,17 +1,17 @@
 """Current-state tables and histories built from repeated crawls and scrapes.
 
-Each job merges the table into a keyed current-state table under the checkpoint folder,
-keyed by a fingerprint of the input files: running a job again over the same rows finds
-the completed snapshot and changes nothing.
+Each job keeps one stored table for every data folder and merges the input into it under a
+fingerprint of the input files: new or changed files add to what is stored, and a run over the
+same files changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from darkscope.operators.state import (CurrentStateTable, input_fingerprint, is_complete,
-                                       validity_intervals)
-from darkscope.session import work_path
+from darkscope.operators.state import (CurrentStateTable, complete_runs, input_fingerprint, materialize,
+                                       read_runs, run_digest, validity_intervals)
+from darkscope.session import storage_path
 from darkscope.sources.tables import LISTING_COLUMNS, POST_COLUMNS, Inputs
 
 POST_VERSION_COLUMNS = (*POST_COLUMNS, "versions")
@@ -30,9 +30,9 @@ def upsert_post_versions(spark: SparkSession, tables_dir: str,
                          state_dir: str | None = None) -> DataFrame:
     """The latest crawl of every post with the number of distinct crawls seen."""
     posts = Inputs(spark, tables_dir).posts()
-    root = state_dir or work_path(spark, "state", "post_versions", input_fingerprint(posts))
+    root = state_dir or storage_path(spark, "state", "post_versions", source=tables_dir)
     table = post_versions_table(spark, root)
-    table.merge(posts, 0)
+    table.merge(posts, input_fingerprint(posts))
     return table.read().select(*POST_VERSION_COLUMNS)
 
 
@@ -40,22 +40,26 @@ def upsert_listing_state(spark: SparkSession, tables_dir: str,
                          state_dir: str | None = None) -> DataFrame:
     """The latest scrape of every listing with its first scrape time and scrape count."""
     listings = Inputs(spark, tables_dir).listings()
-    root = state_dir or work_path(spark, "state", "listing_state", input_fingerprint(listings))
+    root = state_dir or storage_path(spark, "state", "listing_state", source=tables_dir)
     table = listing_state_table(spark, root)
-    table.merge(listings, 0)
+    table.merge(listings, input_fingerprint(listings))
     return table.read().select(*LISTING_STATE_COLUMNS)
 
 
 def listing_price_history(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
-    """Validity intervals of each listing's price text, written as a history table."""
+    """Validity intervals of each listing's price text, written as a history table.
+
+    The scraped prices of every input are kept, so that a scrape that arrives late can still
+    split an interval; the history is derived from all of them.
+    """
     listings = Inputs(spark, tables_dir).listings()
-    path = out_dir or work_path(spark, "history", "listing_price", input_fingerprint(listings))
-    if not is_complete(spark, path):
-        history = validity_intervals(listings, "listing_id", "scraped_at", "price")
-        history.repartition("listing_id").sortWithinPartitions("listing_id", "valid_from") \
-            .write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    root = out_dir or storage_path(spark, "history", "listing_price", source=tables_dir)
+    prices = f"{root}/scrapes"
+    materialize(listings.select("listing_id", "scraped_at", "price").distinct(), prices, input_fingerprint(listings))
+    history = validity_intervals(read_runs(spark, prices), "listing_id", "scraped_at", "price")
+    return materialize(history.repartition("listing_id").sortWithinPartitions("listing_id", "valid_from"),
+                       f"{root}/intervals", run_digest(complete_runs(spark, prices)))
 
 
 # Reference SQL (DuckDB) stating what the state jobs return.

@@ -31,6 +31,9 @@ from darkscope.functions.text import col_of
 
 DUMP_HEADER = ("Forum Name", "Thread Title", "Username", "User Type", "Post Content", "datetime")
 FIELD_COLUMNS = ("forum_name", "thread_title", "username", "user_type", "post_content", "datetime")
+# Stands for a carriage return while a record is split, as the csv module would end the record
+# there. Latin-1 text cannot hold this character.
+RETURN_MARK = "\ue000"
 # Field values read as missing, compared exactly.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/A", "<NA>")
 LINE_BLOCK = 4096
@@ -83,8 +86,8 @@ def split_csv_record(records: pd.Series) -> pd.Series:
     csv.field_size_limit(2**31 - 1)  # fields may be of any length
     out = []
     for r in records:
-        rows = list(csv.reader(io.StringIO(r, newline=""), strict=False))
-        out.append(rows[0] if rows else [""])
+        rows = list(csv.reader(io.StringIO(r.replace("\r", RETURN_MARK), newline=""), strict=False))
+        out.append([f.replace(RETURN_MARK, "\r") for f in rows[0]] if rows else [""])
     return pd.Series(out)
 
 
@@ -120,7 +123,7 @@ def exclusive_scan(df: DataFrame, part: str, order: str, block: str,
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """``dump_id, line_no, text``: Latin-1 decoded, one trailing carriage return dropped."""
-    text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), "\r$", "")
+    text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), r"\r\z", "")
     return lines.select("dump_id", "line_no", text.alias("text"))
 
 

@@ -26,9 +26,9 @@ LISTING_COLUMNS = ("listing_id", "title", "description", "price", "seller", "cat
                    "seller_location", "availability", "quantity_in_stock", "scraped_at")
 DUMP_COLUMNS = ("dump_id", "line_no", "line")
 
-# Scans are only spread over the cores when their files are smaller than this; larger
-# inputs already have enough splits, and a shuffle of them would cost more than it gains.
-SPREAD_MAX_BYTES = 4 << 30
+# Names the number of partitions that the large tables are dealt to after reading. Unset, they
+# keep the splits of their files, which suits tables of many files or row groups.
+SCAN_PARTITIONS_SETTING = "spark.darkscope.scan.partitions"
 
 # Upper bound on the rows of any configuration table that is compiled into expressions.
 MAX_CONFIG_ROWS = 200_000
@@ -53,29 +53,14 @@ def require_columns(df: DataFrame, required, what: str = "input") -> None:
 
 
 def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-repartition a scan that has fewer splits than the session has cores.
+    """Deal a scan anew by its row key if the session asks for it.
 
-    A table stored as a handful of large row groups would otherwise be processed by a
-    handful of tasks. Large tables have far more splits than cores and are left as they are,
-    so the extra shuffle only ever applies to small inputs. Hashing on the row key keeps the
-    placement deterministic, which task retries rely on.
+    A table stored as one large row group is read by one task, whatever the number of cores; one
+    shuffle then lets all of them share the work. Hashing on the row key keeps the placement the
+    same when a task is retried.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or input_bytes(df) > SPREAD_MAX_BYTES:
-        return df
-    return df.repartition(cores, *keys)
-
-
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads."""
-    sc = df.sparkSession.sparkContext
-    conf = sc._jsc.hadoopConfiguration()
-    total = 0
-    for f in df.inputFiles():
-        path = sc._jvm.org.apache.hadoop.fs.Path(f)
-        total += int(path.getFileSystem(conf).getFileStatus(path).getLen())
-    return total
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_SETTING, None)
+    return df.repartition(int(partitions), *keys) if partitions else df
 
 
 def read_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Sources are folders (or globs) of Parquet files in the raw table layout; each run processes
 what has arrived (``availableNow``) and stops. Progress and operator state live in a
-checkpoint under the shared checkpoint folder, so a stopped job restarted with the same
+checkpoint under the storage folder, so a stopped job restarted with the same
 checkpoint resumes exactly where it stopped:
 
 * alerts and de-duplicated rows go to file sinks, which commit each micro-batch once;
@@ -18,13 +18,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkscope.operators.state import _fs, is_complete
+from darkscope.operators.state import _fs, input_fingerprint, is_complete
 from darkscope.operators.tagging import risk_level, tag_categories
 from darkscope.functions.parsing import post_time
 from darkscope.functions.text import combined_text
 from darkscope.plans.state_jobs import LISTING_STATE_COLUMNS, listing_state_table
-from darkscope.session import work_path
-from darkscope.sources.tables import LISTINGS, POSTS, Inputs, Taxonomy, table_path
+from darkscope.session import storage_path
+from darkscope.sources.tables import LISTINGS, POSTS, Inputs, Taxonomy, read_table, table_path
 from darkscope.plans.reference_sql import POSTED_AT, POSTS_TEXT, ROW_CATS, TAGS, with_ctes
 
 
@@ -162,35 +162,41 @@ def table_stream_source(tables_dir: str, name: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _root(spark: SparkSession, name: str, source: str) -> str:
-    import hashlib
-    return work_path(spark, "streams", name, hashlib.sha256(source.encode()).hexdigest()[:16])
+def _root(spark: SparkSession, name: str, tables_dir: str, table: str) -> str:
+    """Folder of a stream's progress and results.
+
+    A table kept as a folder gains files, and its stream goes on where it stopped. One kept as a
+    single file can only be replaced, which starts a stream of its own.
+    """
+    fs, path = _fs(spark, table_path(tables_dir, table))
+    version = [] if fs.getFileStatus(path).isDirectory() else [input_fingerprint(read_table(spark, tables_dir, table))]
+    return storage_path(spark, "streams", name, *version, source=tables_dir)
 
 
 def stream_post_threat_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts of every threat crawl of the forum table, read as a stream."""
     src = table_stream_source(tables_dir, POSTS)
     return run_post_threat_alerts(spark, src, Inputs(spark, tables_dir).taxonomy(),
-                                  _root(spark, "post_threat_alerts", src))
+                                  _root(spark, "post_threat_alerts", tables_dir, POSTS))
 
 
 def stream_dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct crawl of the forum table, read as a stream."""
     src = table_stream_source(tables_dir, POSTS)
-    return run_dedup_posts(spark, src, _root(spark, "dedup_posts", src))
+    return run_dedup_posts(spark, src, _root(spark, "dedup_posts", tables_dir, POSTS))
 
 
 def stream_daily_threat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running threat-post counts per posting day and category, read as a stream."""
     src = table_stream_source(tables_dir, POSTS)
     return run_daily_threat_counts(spark, src, Inputs(spark, tables_dir).taxonomy(),
-                                   _root(spark, "daily_threat_counts", src))
+                                   _root(spark, "daily_threat_counts", tables_dir, POSTS))
 
 
 def stream_listing_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current listing state merged batch by batch from the listing table read as a stream."""
     src = table_stream_source(tables_dir, LISTINGS)
-    return run_listing_state(spark, src, _root(spark, "listing_state", src))
+    return run_listing_state(spark, src, _root(spark, "listing_state", tables_dir, LISTINGS))
 
 
 # Reference SQL (DuckDB) of the final results of the streaming jobs.
