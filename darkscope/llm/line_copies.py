@@ -27,8 +27,8 @@ COUNTERS = 1 << 12
 
 def lines_of(docs: DataFrame) -> DataFrame:
     """One row per line of at least five words: ``doc_id``, ``line_no`` and its shingle hashes."""
-    words = F.split(F.trim(F.lower("line")), r"\s+")
-    # a lambda binds the words, so that they are split once and not again for every shingle
+    words = F.transform(F.split(F.trim(F.lower("line")), r"\s+"), lambda w: F.xxhash64(w))
+    # a lambda binds the hashed words, so that they are made once and not again for every shingle
     shingles = F.transform(F.array(words), lambda w: F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.size(w) - SHINGLE_WORDS + 1),
         lambda i: F.xxhash64(*[F.element_at(w, i + k) for k in range(SHINGLE_WORDS)]))))
@@ -40,23 +40,22 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def rarity_classes(lines: DataFrame) -> Column:
-    """Binary literal with the frequency class (32 to 126, in thirds of powers of two) of every counter."""
+    """Array literal with the frequency class (up to 126, in thirds of powers of two) of every counter."""
     counts = (
         lines.select(F.explode("shingles").alias("s"))
         .groupBy(F.pmod("s", F.lit(COUNTERS)).alias("counter")).agg(F.count("*").alias("n")))
-    classes = bytearray(b" " * COUNTERS)
-    for r in collect_bounded(counts.select("counter", F.least(32 + F.floor(3 * F.log2("n")), F.lit(126)).alias("c")),
+    classes = [0] * COUNTERS
+    for r in collect_bounded(counts.select("counter", F.least(F.floor(3 * F.log2("n")), F.lit(126)).alias("c")),
                              2 * COUNTERS, "shingle counters"):
         classes[r["counter"]] = r["c"]
-    return F.lit(bytes(classes))
+    return F.expr(f"array({', '.join(f'{c}L' for c in classes)})")
 
 
 def by_rarity(shingles: str, classes: Column) -> Column:
     """Shingles as numbers whose order is that of their rarity; equal classes are ordered by hash."""
     return F.sort_array(F.transform(
         shingles,
-        lambda s: F.shiftleft(
-            F.ascii(F.substring(classes, F.pmod(s, F.lit(COUNTERS)).cast("int") + 1, 1).cast("string")).cast("long"), 56)
+        lambda s: F.shiftleft(F.get(classes, F.pmod(s, F.lit(COUNTERS)).cast("int")), 56)
         .bitwiseOR(F.shiftrightunsigned(s, 8))))
 
 
@@ -74,8 +73,8 @@ def similar_earlier_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
     whole = [F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set_hash")]
 
     # lines with equal sets: all but the first go, and only the first is compared further
-    keyed = ordered.select("place", *whole, F.slice(
-        "shingles", 1, (F.size("shingles") - F.ceil(SIMILARITY * F.size("shingles")) + 1).cast("int")).alias("rare"))
+    keyed = scratch.store(ordered.select("place", *whole, F.slice(
+        "shingles", 1, (F.size("shingles") - F.ceil(SIMILARITY * F.size("shingles")) + 1).cast("int")).alias("rare")))
     first = keyed.groupBy("set_hash", "n").agg(F.min(F.struct("place", "rare")).alias("first"))
     firsts = scratch.store(first.select("set_hash", "n", "first.*"))
     repeated = keyed.select("place", "set_hash", "n").join(
