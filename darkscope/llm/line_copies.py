@@ -6,8 +6,10 @@ of each, at positions that leave room for the required overlap, and if their siz
 that pass these filters are verified on their full sets. A line is removed if an earlier line, by
 document id and then position, is at least 75 percent similar (Jaccard).
 
-Lines under five words are left alone: they are too short to tell copies from chance. A null text
-stays null; a document whose lines all go keeps an empty text. Ids must be unique and not null.
+A line of one to four words has one shingle, its whole word sequence, so it only goes if it repeats an
+earlier line word for word. The same holds for lines in scripts without spaces, which count as one word.
+Blank lines stay. A null text stays null; a document whose lines all go keeps an empty text. Ids must be
+unique and not null.
 """
 
 from __future__ import annotations
@@ -23,18 +25,19 @@ SIMILARITY = 0.75
 SHINGLE_WORDS = 5
 #: Counters of shingle frequency. Their number bounds what is sent to the tasks.
 COUNTERS = 1 << 12
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """One row per line of at least five words: ``doc_id``, ``line_no`` and its shingle hashes."""
-    words = F.transform(F.split(F.trim(F.lower("line")), r"\s+"), lambda w: F.xxhash64(w))
+    """One row per line that is not blank: ``doc_id``, ``line_no`` and its shingle hashes."""
+    words = F.transform(F.split(F.btrim(F.lower("line"), F.lit(WHITE_SPACE)), r"\s+"), lambda w: F.xxhash64(w))
     # a lambda binds the hashed words, so that they are made once and not again for every shingle
     shingles = F.transform(F.array(words), lambda w: F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(w) - SHINGLE_WORDS + 1),
-        lambda i: F.xxhash64(*[F.element_at(w, i + k) for k in range(SHINGLE_WORDS)]))))
+        F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))),
+        lambda i: F.xxhash64(*[F.get(w, i + (k - 1)) for k in range(SHINGLE_WORDS)]))))
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.trim("line").rlike(r"^(\S+\s+){4}\S"))
+        .where(F.col("line").rlike(r"\S"))
         .select("doc_id", "line_no", F.explode(shingles).alias("shingles"))
     )
 
@@ -81,7 +84,8 @@ def similar_earlier_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
         firsts.select("set_hash", "n", F.col("place").alias("first")), ["set_hash", "n"]) \
         .where(F.col("place") != F.col("first")).select("place")
 
-    prefixes = firsts.select("place", "n", F.posexplode("rare").alias("at", "token"))
+    # sets of one or two shingles are similar to equal sets only
+    prefixes = firsts.where("n > 2").select("place", "n", F.posexplode("rare").alias("at", "token"))
     shared = prefixes.groupBy("token").agg(F.count("*").alias("lines"), F.min("place").alias("hub")).where("lines > 1")
     common = scratch.store(prefixes.join(shared, "token"))
 
@@ -129,7 +133,7 @@ def remove_line_copies(docs: DataFrame, drop_emptied: bool = False) -> DataFrame
                     .otherwise(F.array_join(kept, "\n")))
     )
     if drop_emptied:
-        remaining = remaining.where(F.col("removed lines").isNull() | (F.trim("text") != ""))
+        remaining = remaining.where(F.col("removed lines").isNull() | F.col("text").rlike(r"\S"))
     return remaining.select(*docs.columns)
 
 

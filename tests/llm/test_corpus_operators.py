@@ -67,9 +67,20 @@ def test_line_copies_keep_the_first(odd_docs):
     assert cleaned.columns == odd_docs.columns
     assert kept[0] == texts[0] and kept[1] == kept[2] == ""
     assert kept[10] == texts[10].split("\n")[1]
-    assert all(kept[i] == texts[i] for i in (3, 4, 5, 6, 7, 8, 9, 11, 12))
+    assert kept[7] == ""
+    assert all(kept[i] == texts[i] for i in (3, 4, 5, 6, 8, 9, 11, 12))
     rest = line_copies.remove_line_copies(odd_docs, drop_emptied=True)
-    assert {r.doc_id for r in rest.collect()} == set(texts) - {1, 2}
+    assert {r.doc_id for r in rest.collect()} == set(texts) - {1, 2, 7}
+
+
+def test_short_and_indented_line_copies_go(spark):
+    long, unspaced = prose(20, 9), "漢字" * 30
+    texts = [f"Read more\n{long}\n{unspaced}\nRead", f"\tread  MORE\r\n\n\t{long}\n{unspaced}", "more read\n\nRead more now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_copies.remove_line_copies(docs).collect()}
+    assert kept == {0: texts[0], 1: "", 2: texts[2]}
+    rest = line_copies.remove_line_copies(docs, drop_emptied=True)
+    assert {r.doc_id for r in rest.collect()} == {0, 2}
 
 
 def test_tokens_match_the_reference_encoder(spark):
