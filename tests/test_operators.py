@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from darkscope.operators.similarity import similar_pairs
 from darkscope.operators.state import CurrentStateTable, validity_intervals
 from darkscope.operators.topics import fit_lda, topic_dictionary, topic_terms, topic_tokens
 from darkscope.operators.textstats import tfidf_weights_udf
+from darkscope.plans.similarity import near_duplicate_posts, similar_posts
 from darkscope.sources.tables import taxonomy_from_rows
 
 
@@ -115,6 +117,30 @@ def test_similar_pairs_against_brute_force(spark):
     assert sum(p in got for p in high) >= 0.95 * len(high)
 
 
+def test_post_pairs_at_the_thresholds_are_found(spark, small_dir, scratch):
+    # made-up posts: pairs 0 to 999 share 8 of 10 words, pairs 1000 to 1999 share 4 of 8
+    rows = []
+    for pair in range(2000):
+        common, own = (7, 1) if pair < 1000 else (3, 2)
+        for side in "ab":
+            words = ["malware", *[f"c{pair}x{i}" for i in range(common)], *[f"{side}{pair}x{i}" for i in range(own)]]
+            rows.append((2 * pair + (side == "b"), " ".join(words)))
+    schema = spark.read.parquet(os.path.join(small_dir, "forum_posts.parquet")).schema
+    posts = spark.createDataFrame(rows, "post_id long, post_content string")
+    posts.select(*[F.col(f.name) if f.name in posts.columns else
+                   (F.lit("2024-01-02 03:04:05") if f.name in ("datetime", "crawled_at") else F.lit("x")).cast(f.dataType).alias(f.name)
+                   for f in schema]).write.parquet(os.path.join(scratch, "forum_posts.parquet"))
+    for table in ("threat_taxonomy.parquet", "term_lists.parquet"):
+        shutil.copy(os.path.join(small_dir, table), scratch)
+    near = {(r.post_a, r.post_b): r.jaccard for r in near_duplicate_posts(spark, scratch).collect()}
+    similar = {(r.post_id, r.similar_post_id): r.jaccard for r in similar_posts(spark, scratch).collect()}
+    assert set(near.values()) == {0.8} and set(similar.values()) == {0.5, 0.8}
+    # 95 percent are expected; three standard deviations of a thousand draws are two percent
+    assert sum((2 * p, 2 * p + 1) in near for p in range(1000)) >= 930
+    assert sum((2 * p, 2 * p + 1) in similar for p in range(1000, 2000)) >= 930
+
+
+
 def test_current_state_is_order_and_replay_independent(spark, scratch):
     import datetime as dt
     t = [dt.datetime(2024, 1, d) for d in range(1, 5)]
