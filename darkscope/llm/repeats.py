@@ -75,7 +75,8 @@ def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
 class Occurrences:
     """Anchor occurrences with the bytes around them, for comparison in both directions."""
 
-    def __init__(self, table: pa.Table, length: int):
+    def __init__(self, table: pa.Table, length: int, across: bool):
+        self.across = across
         self.doc, self.at = table["doc_id"].to_numpy(), table["at"].to_numpy()
         self.keys = table["key"].to_numpy()
         before, after = (table[c].combine_chunks() for c in ("before", "after"))
@@ -114,6 +115,9 @@ class Occurrences:
         """Compare all groups, given by their first and last rows."""
         pairs = last - first == 1
         a, b = first[pairs], last[pairs]
+        if self.across:
+            other = self.doc[a] != self.doc[b]
+            a, b = a[other], b[other]
         self.match(a, b, self.common(self.right, self.right_size, a, b))
         for a, b in zip(first[last - first > 1], last[last - first > 1], strict=True):
             self.scan_intervals(np.arange(a, b + 1))
@@ -130,7 +134,17 @@ class Occurrences:
             while stack and stack[-1][0] > depth:
                 common, begin = stack.pop()
                 members = order[begin:i + 1][np.argsort(left_rank[begin:i + 1])]
-                self.match(members[:-1], members[1:], common)
+                if self.across:
+                    # the nearest neighbours from other texts are those around the run of the own text
+                    edges = np.flatnonzero(np.diff(self.doc[members])) + 1
+                    runs = np.searchsorted(edges, np.arange(len(members)), "right")
+                    bounds = np.concatenate(([0], edges, [len(members)]))
+                    before, after = bounds[runs] - 1, bounds[runs + 1]
+                    self.match(members[before >= 0], members[before[before >= 0]], common)
+                    inner = after < len(members)
+                    self.match(members[inner], members[after[inner]], common)
+                else:
+                    self.match(members[:-1], members[1:], common)
             if depth >= 0 and (not stack or stack[-1][0] < depth):
                 stack.append((depth, begin))
 
@@ -149,11 +163,12 @@ def byte_buffer_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, across: bool = False) -> DataFrame:
     """Spans of bytes covered by a string of ``length`` bytes that also starts elsewhere.
 
     ``texts`` has ``doc_id``, ``text`` and ``scope``; only texts of equal scope are compared. Returns
-    ``doc_id`` and ``spans``, an array of ``start`` and ``stop``, which may overlap.
+    ``doc_id`` and ``spans``, an array of ``start`` and ``stop``, which may overlap. With ``across``,
+    only strings that also occur in a different text count: equal texts are one, and so share their spans.
     """
     scratch = Scratch(texts.sparkSession, "repeats")
     word = min(32, length // 2)
@@ -216,7 +231,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield from compared(waiting)
 
     def compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        rows = Occurrences(table, length)
+        rows = Occurrences(table, length, across)
         first = np.flatnonzero(np.concatenate(([True], rows.keys[1:] != rows.keys[:-1])))
         rows.settle(first, np.concatenate((first[1:], [len(rows.keys)])) - 1)
         found = rows.spans()
@@ -227,14 +242,21 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     spans = around.repartition("key").sortWithinPartitions("key").mapInArrow(
         compare, "doc_id long, start int, stop int")
     if many.limit(1).count():
-        spans = spans.unionByName(frequent_spans(texts, many, length))
-    return scratch.store(spans.unionByName(whole).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans")))
+        spans = spans.unionByName(frequent_spans(texts, many, length, across))
+    if not across:
+        spans = spans.unionByName(whole)
+    spans = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    if across:
+        spans = placed.select("doc_id", "first").join(spans.withColumnRenamed("doc_id", "first"), "first") \
+            .select("doc_id", "spans")
+    return scratch.store(spans)
 
 
-def frequent_spans(texts: DataFrame, places: DataFrame, length: int) -> DataFrame:
+def frequent_spans(texts: DataFrame, places: DataFrame, length: int, across: bool) -> DataFrame:
     """Repeated strings around very frequent anchors: all but those whose hash is counted once.
 
+    With ``across``, a hash is counted once for each text.
+
     Only the exceptions travel back to their texts, so a string that many texts share costs no join.
     """
 
@@ -261,8 +283,12 @@ def frequent_spans(texts: DataFrame, places: DataFrame, length: int) -> DataFram
     anchors = places.groupBy("doc_id").agg(F.collect_list("at").alias("anchors"))
     found = (texts.select("doc_id", "scope", "text").join(anchors, "doc_id")
              .select("doc_id", "scope", F.explode(strings("text", "anchors")).alias("s")).select("doc_id", "scope", "s.*"))
+    if across:
+        found = found.groupBy("scope", "hash_a", "hash_b", "doc_id").agg(F.collect_list("at").alias("at"))
     single = found.groupBy("scope", "hash_a", "hash_b").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("place")).where("n = 1").select("place.*")
+    if across:
+        single = single.select("doc_id", F.explode("at").alias("at"))
 
     @F.arrow_udf("array<struct<start: int, stop: int>>")
     def repeated(size: pa.Array, anchors: pa.Array, singles: pa.Array) -> pa.Array:

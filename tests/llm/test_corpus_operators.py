@@ -159,6 +159,20 @@ def test_main_text_leaves_out_the_site(spark):
         1: "Title\nA & b\nc d", 2: "First story about rivers.", 3: "Second story.", 4: "", 5: ""}
 
 
+@pytest.mark.parametrize("group_rows", [2000, 1])
+def test_only_repeats_across_different_pages_are_the_site(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(repeats, "GROUP_ROWS", group_rows)
+    site, story, chorus, other, quote = (prose(seed, 14) for seed in range(30, 35))
+    song = f"<div>{site}</div><div>{chorus}</div><div>{story}</div><div>{chorus}</div>"
+    article = f"<article><div>{quote}</div></article>"
+    pages = [(1, "http://a.test/1", song), (2, "http://a.test/1?again", song),
+             (3, "http://a.test/3", f"<div>{site}</div><div>{other}</div>"),
+             (4, "http://a.test/4", article), (5, "http://a.test/5", article + "<p>more</p>")]
+    texts = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    sung = f"{chorus}\n{story}\n{chorus}"
+    assert {r.page_id: r.text for r in texts.collect()} == {1: sung, 2: sung, 3: other, 4: quote, 5: quote}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert near_copies.near_copy_groups(docs).count() == 0
