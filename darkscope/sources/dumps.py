@@ -13,7 +13,8 @@ reading a file in one task:
    spread over many tasks.
 3. Lines that start outside quotes start records; lines that start inside quotes continue
    the record of the last starting line (a second blocked scan over those lines only).
-   Single-line records, by far the most common, are never grouped.
+   Single-line records, by far the most common, are never grouped. A quote that is never closed
+   would make one record of the rest of its file; its lines are rejected one by one instead.
 4. The fields of each record are split by Python's ``csv`` module in Arrow batches.
 """
 
@@ -95,19 +96,26 @@ def exclusive_scan(df: DataFrame, part: str, order: str, block: str,
                    specs: list[tuple[str, str, Column]]) -> DataFrame:
     """Prefix aggregates over the rows strictly before each row, per ``part`` in ``order``.
 
-    ``specs`` are ``(name, 'sum' | 'max', value)``. Each row's block is aggregated with a
+    ``specs`` are ``(name, 'sum' | 'max' | 'later', value)``; ``later`` is the maximum over the rows
+    strictly after each row. Each row's block is aggregated with a
     window; blocks are offset by an exclusive scan over the (much smaller) table of block
     totals. The block totals come from the same shuffled data, so the input is shuffled once.
     """
-    agg = {"sum": F.sum, "max": F.max}
-    w_in = Window.partitionBy(part, block).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    agg = {"sum": F.sum, "max": F.max, "later": F.max}
+
+    def frame(window, kind: str):
+        if kind == "later":
+            return window.rowsBetween(1, Window.unboundedFollowing)
+        return window.rowsBetween(Window.unboundedPreceding, -1)
+
+    w_in = Window.partitionBy(part, block).orderBy(order)
     staged = df.select("*", *[value.alias(f"_v_{name}") for name, _, value in specs])
-    within = staged.select("*", *[agg[kind](f"_v_{name}").over(w_in).alias(f"_w_{name}")
+    within = staged.select("*", *[agg[kind](f"_v_{name}").over(frame(w_in, kind)).alias(f"_w_{name}")
                                   for name, kind, _ in specs])
     blocks = within.groupBy(part, block).agg(*[agg[kind](f"_v_{name}").alias(f"_b_{name}")
                                                for name, kind, _ in specs])
-    w_b = Window.partitionBy(part).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(part, block, *[agg[kind](f"_b_{name}").over(w_b).alias(f"_o_{name}")
+    w_b = Window.partitionBy(part).orderBy(block)
+    offsets = blocks.select(part, block, *[agg[kind](f"_b_{name}").over(frame(w_b, kind)).alias(f"_o_{name}")
                                            for name, kind, _ in specs])
     out = within.join(offsets, [part, block], "left")
     cols = []
@@ -129,7 +137,8 @@ def decode_lines(lines: DataFrame) -> DataFrame:
 
 def line_states(lines: DataFrame, block_size: int = LINE_BLOCK) -> DataFrame:
     """Decoded lines with ``inside`` (the line starts within a quoted field), ``is_blank``,
-    ``is_start`` (a record starts here) and ``from_out`` (its end state when it starts out)."""
+    ``is_start`` (a record starts here), ``from_out`` (its end state when it starts out) and
+    ``ends_in`` (it ends within a quoted field)."""
     df = decode_lines(lines).withColumn("_t", line_transition("text")) \
         .select("dump_id", "line_no", "text", "_t.from_out", "_t.from_in") \
         .withColumn("_blk", F.floor(F.col("line_no") / block_size))
@@ -147,25 +156,34 @@ def line_states(lines: DataFrame, block_size: int = LINE_BLOCK) -> DataFrame:
     base = F.coalesce(c["s"], F.lit(_OUT))
     since = F.col("_flips") - F.coalesce(c["f"], F.lit(0))
     inside = F.pmod(base + since, F.lit(2)) == _IN
-    out = scanned.select("dump_id", "line_no", "text", "from_out", "_blk", inside.alias("inside"))
+    ends_in = F.when(inside, F.col("from_in")).otherwise(F.col("from_out")) == _IN
+    out = scanned.select("dump_id", "line_no", "text", "from_out", "_blk", inside.alias("inside"),
+                         ends_in.alias("ends_in"))
     return out.select("*", (~F.col("inside") & (F.col("text") == "")).alias("is_blank"),
                       (~F.col("inside") & (F.col("text") != "")).alias("is_start"))
 
 
 def assemble_records(states: DataFrame) -> DataFrame:
-    """``dump_id, first_line_no, record``: the text of every record, lines joined by ``\\n``."""
+    """``dump_id, first_line_no, record, closed``: the text of every record, lines joined by ``\\n``.
+
+    Each line of a record whose quoted field never ends is a row of its own that is not ``closed``.
+    """
     single = states.where(F.col("is_start") & (F.col("from_out") == _OUT)) \
-        .select("dump_id", F.col("line_no").alias("first_line_no"), F.col("text").alias("record"))
+        .select("dump_id", F.col("line_no").alias("first_line_no"), F.col("text").alias("record"), F.lit(True).alias("closed"))
     multi = states.where(F.col("inside") | (F.col("is_start") & (F.col("from_out") == _IN)))
-    owned = exclusive_scan(multi, "dump_id", "line_no", "_blk",
-                           [("_owner", "max", F.when(F.col("is_start"), F.col("line_no")))])
-    owner = F.when(F.col("is_start"), F.col("line_no")).otherwise(F.col("_owner"))
-    grouped = (owned.select("dump_id", owner.alias("first_line_no"), "line_no", "text")
+    owned = exclusive_scan(multi, "dump_id", "line_no", "_blk", [
+        ("_owner", "max", F.when(F.col("is_start"), F.col("line_no"))),
+        ("_ended", "later", ~F.col("ends_in"))])
+    # a record is closed if its line or a later one ends outside quotes; other lines stay single
+    closed = ~F.col("ends_in") | F.coalesce("_ended", F.lit(False))
+    owner = F.when(F.col("is_start") | ~closed, F.col("line_no")).otherwise(F.col("_owner"))
+    grouped = (owned.select("dump_id", owner.alias("first_line_no"), "line_no", "text", closed.alias("closed"))
                .where(F.col("first_line_no").isNotNull())
-               .groupBy("dump_id", "first_line_no")
+               .groupBy("dump_id", "first_line_no", "closed")
                .agg(F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("_ls")))
     joined = grouped.select("dump_id", "first_line_no",
-                            F.array_join(F.transform("_ls", lambda x: x["text"]), "\n").alias("record"))
+                            F.array_join(F.transform("_ls", lambda x: x["text"]), "\n").alias("record"),
+                            "closed")
     return single.unionByName(joined)
 
 
@@ -175,9 +193,9 @@ def missing_to_null(field) -> Column:
 
 
 def parsed_records(lines: DataFrame, block_size: int = LINE_BLOCK) -> tuple[DataFrame, DataFrame]:
-    """All records split into fields, and the line states they came from."""
+    """All records split into fields (null for unclosed lines), and the line states they came from."""
     states = line_states(lines, block_size)
-    records = assemble_records(states).withColumn("fields", split_csv_record("record"))
+    records = assemble_records(states).withColumn("fields", F.when(F.col("closed"), split_csv_record("record")))
     return records, states
 
 
@@ -185,11 +203,12 @@ def header_problems(records: DataFrame) -> DataFrame:
     """Dumps whose first record is not the expected header."""
     header = F.lit(list(DUMP_HEADER))
     return (records.where(F.col("first_line_no") == 1)
-            .where(~(F.col("fields") == header)).select("dump_id", "fields"))
+            .where(~F.col("fields").eqNullSafe(header)).select("dump_id", "fields"))
 
 
 def data_records(records: DataFrame) -> DataFrame:
-    return records.where(F.col("first_line_no") > 1).withColumn("n_fields", F.size("fields"))
+    return records.where(F.col("first_line_no") > 1) \
+        .withColumn("n_fields", F.when(F.col("fields").isNotNull(), F.size("fields")))
 
 
 def post_rows(records: DataFrame) -> DataFrame:
@@ -201,14 +220,20 @@ def post_rows(records: DataFrame) -> DataFrame:
 
 
 def quarantined_rows(records: DataFrame) -> DataFrame:
-    """Records with more than six fields: dump, first line and raw text."""
-    return (data_records(records).where(F.col("n_fields") > len(DUMP_HEADER))
+    """Records with more than six fields: dump, first line and raw text.
+
+    Lines of unclosed records follow one by one, without a number of fields.
+    """
+    return (data_records(records).where(F.col("fields").isNull() | (F.col("n_fields") > len(DUMP_HEADER)))
             .select("dump_id", F.col("first_line_no").alias("line_no"),
                     F.col("record").alias("raw_text"), "n_fields"))
 
 
 def dump_quality(records: DataFrame, states: DataFrame) -> DataFrame:
-    """Per dump: lines, records output, quarantined, padded, blank lines and null fields."""
+    """Per dump: lines, records output, quarantined, padded, blank lines and null fields.
+
+    ``quarantined`` counts records with too many fields, not the lines of unclosed ones.
+    """
     width = len(DUMP_HEADER)
     data = data_records(records)
     fields_null = sum((F.get(F.col("fields"), i).isNotNull()

@@ -103,3 +103,18 @@ def test_dump_lines_keep_what_they_hold(spark):
     quality = dumps.dump_quality(records, states).first().asDict()
     assert quality == {"dump_id": 1, "lines": 10, "records": 4, "quarantined": 1, "padded": 1, "blank_lines": 2,
                        "null_fields": 2}
+
+
+def test_lines_after_an_unclosed_quote_are_rejected_one_by_one(spark):
+    # made-up export whose line 5 opens a quote that nothing closes
+    lines = [",".join(dumps.DUMP_HEADER), 'f,t,u,v,"two', 'lines",d', "f,t,u,v,w,d", 'f,t,u,v,"open,d', "f,t,u,v,w,d", "", "g,t,u,v,w,d"]
+    df = spark.createDataFrame([(k, i + 1, text.encode()) for k, n in ((1, 8), (2, 4)) for i, text in enumerate(lines[:n])],
+                               "dump_id long, line_no long, line binary")
+    records, states = dumps.parsed_records(df, block_size=2)
+    assert sorted((r.dump_id, r.first_line_no, r.post_content) for r in dumps.post_rows(records).collect()) == [
+        (1, 2, "two\nlines"), (1, 4, "w"), (2, 2, "two\nlines"), (2, 4, "w")]
+    assert sorted((r.dump_id, r.line_no, r.raw_text, r.n_fields) for r in dumps.quarantined_rows(records).collect()) == [
+        (1, i + 1, lines[i], None) for i in range(4, 8)]
+    quality = {r.dump_id: (r.lines, r.records, r.quarantined, r.blank_lines) for r in dumps.dump_quality(records, states).collect()}
+    assert quality == {1: (8, 2, 0, 0), 2: (4, 2, 0, 0)}
+    assert dumps.header_problems(records).count() == 0
