@@ -33,10 +33,11 @@ SYMBOLS = 4
 NEIGHBOURS_AT_ONCE = 1 << 20
 
 
-def letter_runs(docs: DataFrame) -> DataFrame:
-    """One row per run of Latin letters in the texts, with A to Z in lower case: ``doc_id`` and ``word``."""
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    return docs.select("doc_id", F.explode(F.regexp_extract_all(lower, F.lit("[a-zÀ-ÿ]+"), F.lit(0))).alias("word"))
+def letter_runs(docs: DataFrame, letters: int = MIN_LETTERS) -> DataFrame:
+    """One row per run of so many Latin letters or more, with A to Z in lower case: ``doc_id`` and ``word``."""
+    runs = F.regexp_extract_all("text", F.lit(f"[A-Za-zÀ-ÿ]{{{letters},}}"), F.lit(0))
+    return docs.select("doc_id", F.explode(runs).alias("word")).withColumn(
+        "word", F.translate("word", string.ascii_uppercase, string.ascii_lowercase))
 
 
 def symbols_of(words: list[str], length: int) -> np.ndarray:

@@ -54,7 +54,8 @@ def test_variants_match_all_pairs(spark, letters, least, ratio):
 
 def test_runs_of_letters(spark):
     docs = spark.createDataFrame([(1, "Don't say ÉTÉ-2x"), (2, None), (3, "12 ..")], "doc_id long, text string")
-    assert [r.word for r in letter_runs(docs).collect()] == ["don", "t", "say", "ÉtÉ", "x"]
+    assert [r.word for r in letter_runs(docs, 1).collect()] == ["don", "t", "say", "ÉtÉ", "x"]
+    assert [r.word for r in letter_runs(docs, 3).collect()] == ["don", "say", "ÉtÉ"]
 
 
 def test_no_words(spark):
