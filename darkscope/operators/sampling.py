@@ -14,7 +14,31 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from darkscope.operators.order_statistics import values_at_ranks
+
 BUCKET_DIGITS = 3
+# Leading hex digits of a digest that are compared as one number, which a double holds exactly.
+NUMBER_DIGITS = 13
+
+
+def digest_number(digest: str) -> Column:
+    """The leading digits of a hex digest as a number; it keeps their order."""
+    return F.conv(F.substring(digest, 1, NUMBER_DIGITS), 16, 10).cast("long")
+
+
+def first_rows(rows: DataFrame, digest: str, n: int, ties: list[Column]) -> DataFrame:
+    """The first ``n`` rows by a hex digest column, equal ones by ``ties``, or all rows if there are fewer.
+
+    Only the digest is read to find the cut. Rows are sorted only if their leading digits equal the cut's.
+    """
+    numbers = rows.select(F.lit(None).cast("string").alias("group"), digest_number(digest).alias("value"))
+    total = numbers.count() if n > 0 else 0
+    if n <= 0 or total <= n:
+        return rows.limit(0) if n <= 0 else rows
+    cut = values_at_ranks(numbers, {None: [(n - 1, total)]})[None, n - 1]
+    below = rows.where(digest_number(digest) < cut)
+    at_cut = rows.where(digest_number(digest) == cut).orderBy(digest, *ties).limit(n - below.count())
+    return below.unionByName(at_cut)
 
 
 def split_by_rank(df: DataFrame, label: str, key: Column, tiebreak: list[Column],

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from darkscope.functions.text import combined_text, conditional_list, md5_order_key
 from darkscope.operators import reports as R
+from darkscope.operators.order_statistics import exact_quantile
 from darkscope.operators.risk import printf_two_decimals, risk_columns, tone_columns, tone_factors
+from darkscope.operators.sampling import first_rows
 from darkscope.operators.sentiment import MARKET_CUTS, sentiment_band_filter, sentiment_label
 from darkscope.operators.tagging import risk_level
 from darkscope.plans.enriched import LISTING_KEY, listings_view, sentiment_of_text
@@ -101,9 +103,9 @@ def price_histogram(spark: SparkSession, tables_dir: str, bins: int = 50) -> Dat
 
 
 def price_quantile_95(spark: SparkSession, tables_dir: str, q: float = 0.95) -> DataFrame:
-    """Linearly interpolated percentile of positive prices."""
-    values = positive_prices(spark, tables_dir)
-    return values.agg(F.percentile("price_usd", q).alias("p95"), F.count("*").alias("n"))
+    """Linearly interpolated percentile of positive prices, and their number."""
+    n, price = exact_quantile(positive_prices(spark, tables_dir), "price_usd", q).get(None, (0, None))
+    return spark.createDataFrame([(price, n)], "p95 double, n long")
 
 
 def approx_listing_price_quantiles(spark: SparkSession, tables_dir: str,
@@ -118,25 +120,48 @@ def approx_listing_price_quantiles(spark: SparkSession, tables_dir: str,
             .select(F.col("r.q").alias("q"), F.col("r.price").alias("price")))
 
 
-def _price_stats(df: DataFrame):
-    return [F.count("price_usd").alias("priced"), F.avg("price_usd").alias("mean_price"),
-            F.median("price_usd").alias("median_price"), F.max("price_usd").alias("max_price")]
+def priced_threats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Threat listings with a parsed price, zeros included."""
+    _, v = _view(spark, tables_dir)
+    return v.where(F.col("is_threat") & F.col("price_usd").isNotNull())
+
+
+def price_stats(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Number, mean, median and maximum of the prices of all rows, or of each group."""
+    rows = rows.select(*([by] if by else []), "price_usd").checkpoint()  # tagged once, read by several passes
+    medians = exact_quantile(rows, "price_usd", 0.5, F.col(by) if by else None)
+    stats = (rows.groupBy(by) if by else rows).agg(
+        F.count("price_usd").alias("priced"), F.avg("price_usd").alias("mean_price"), F.max("price_usd").alias("max_price"))
+    if by:
+        kind = rows.schema[by].dataType.simpleString()
+        table = rows.sparkSession.createDataFrame([(g, m) for g, (_, m) in medians.items()], f"{by} {kind}, median_price double")
+        stats = stats.join(F.broadcast(table), by)
+    else:
+        stats = stats.withColumn("median_price", F.lit(medians.get(None, (0, None))[1]).cast("double"))
+    return stats.select(*([by] if by else []), "priced", "mean_price", "median_price", "max_price")
 
 
 def threat_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, median and maximum parsed price of threat listings (zeros included)."""
-    _, v = _view(spark, tables_dir)
-    priced = v.where(F.col("is_threat") & F.col("price_usd").isNotNull())
-    return priced.agg(*_price_stats(priced))
+    return price_stats(priced_threats(spark, tables_dir))
 
 
 def category_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price statistics of the priced listings of each threat category."""
-    inp, v = _view(spark, tables_dir)
-    priced = v.where(F.col("is_threat") & F.col("price_usd").isNotNull())
     # Each priced threat row appears once per category; at most the taxonomy's size.
-    per = priced.select(F.explode("threat_categories").alias("category"), "price_usd")
-    return per.groupBy("category").agg(*_price_stats(per))
+    rows = priced_threats(spark, tables_dir).select(F.explode("threat_categories").alias("category"), "price_usd")
+    return price_stats(rows, "category")
+
+
+def monthly_listing_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number, mean and median of the prices of each threat category in each month of scraping."""
+    rows = priced_threats(spark, tables_dir).select(
+        F.last_day("scraped_at").alias("month_end"), F.explode("threat_categories").alias("category"), "price_usd")
+    # one text names month and category, as groups are told apart by one value
+    rows = rows.select(F.concat_ws(" ", "month_end", "category").alias("month_of_category"), "price_usd")
+    stats = price_stats(rows, "month_of_category")
+    return stats.select(F.substring("month_of_category", 1, 10).cast("date").alias("month_end"),
+                        F.expr("substring(month_of_category, 12)").alias("category"), "priced", "mean_price", "median_price")
 
 
 def listing_sentiment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,26 +361,19 @@ def listing_sentiment_capped(spark: SparkSession, tables_dir: str, cap: int = 25
                              seed: int = 42) -> DataFrame:
     """Sentiment scored for at most ``cap`` distinct texts; other texts get 0.0.
 
-    The scored texts are the first ``cap`` distinct texts by ``md5(seed:text)``, ties by
-    text. Only the key of the cap-th text is brought to the driver; every row is then marked
-    by comparing its own key with it, so no join back to the rows is needed.
+    The scored texts are the first ``cap`` distinct texts by ``md5(seed:text)``. The digest of the last
+    one is found by counting, every row is marked by comparing its own digest with it, and only the
+    marked texts are handed to the scorer.
     """
     inp = Inputs(spark, tables_dir)
-    df = inp.listings().withColumn("combined_text", combined_text("title", "description"))
-    key = F.struct(md5_order_key(F.lit(f"{seed}:"), F.col("combined_text")).alias("h"),
-                   F.col("combined_text").alias("t"))
-    texts = df.select(key.alias("k")).distinct()
-    last = texts.orderBy("k").offset(cap - 1).limit(1).collect() if cap > 0 else []
-    if cap <= 0:
-        scored = F.lit(False)
-    elif not last:
-        scored = F.lit(True)
-    else:
-        h, t = last[0]["k"]["h"], last[0]["k"]["t"]
-        scored = key <= F.struct(F.lit(h).alias("h"), F.lit(t).alias("t"))
-    score = sentiment_of_text(inp, "combined_text")
-    return df.select(*LISTING_KEY, F.when(scored, score).otherwise(F.lit(0.0)).alias("sentiment"),
-                     scored.alias("scored"))
+    df = inp.listings().select(*LISTING_KEY, combined_text("title", "description").alias("combined_text"))
+    df = df.withColumn("digest", md5_order_key(F.lit(f"{seed}:"), "combined_text"))
+    digests = df.select("digest").distinct().checkpoint()
+    last = first_rows(digests, "digest", cap, []).agg(F.max("digest").alias("last")).first()["last"]
+    scored = F.col("digest") <= F.lit(last) if last is not None else F.lit(False)
+    df = df.withColumn("scored", scored).withColumn("scored_text", F.when(F.col("scored"), F.col("combined_text")).otherwise(""))
+    score = sentiment_of_text(inp, "scored_text")  # an empty text scores 0.0 at once
+    return df.select(*LISTING_KEY, score.alias("sentiment"), "scored")
 
 
 # Reference SQL (DuckDB) stating what the jobs above return.
@@ -416,6 +434,11 @@ SELECT t.category, count(*) AS priced, avg(p.price_usd) AS mean_price,
        quantile_cont(p.price_usd, 0.5) AS median_price, max(p.price_usd) AS max_price
 FROM p JOIN tags t ON t._rid = p._rid WHERE p.price_usd IS NOT NULL GROUP BY 1"""
 
+MONTHLY_LISTING_PRICE_TREND_SQL = with_ctes(LISTINGS_TEXT, TAGS) + """
+SELECT last_day(p.scraped_at) AS month_end, t.category, count(*) AS priced, avg(p.price_usd) AS mean_price,
+       quantile_cont(p.price_usd, 0.5) AS median_price
+FROM p JOIN tags t ON t._rid = p._rid WHERE p.price_usd IS NOT NULL GROUP BY 1, 2"""
+
 FILTER_LISTINGS_BY_PRICE_SQL = with_ctes(LISTINGS_TEXT, TAGS, ROW_CATS) + """
 , th AS (SELECT p.* FROM p JOIN cats c ON c._rid = p._rid WHERE len(c.categories) > 0),
 b AS (SELECT CASE WHEN max(price_usd) > 0 THEN floor(max(price_usd)) ELSE 1000 END AS hi FROM th)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from darkscope.functions.text import combined_text, conditional_list, md5_order_key
 from darkscope.operators import reports as R
+from darkscope.operators.sampling import first_rows
 from darkscope.operators.sentiment import FORUM_CUTS, sentiment_band_filter, sentiment_label
 from darkscope.operators.tagging import category_keyword_rows, risk_level
 from darkscope.plans.enriched import POST_KEY, posts_view
@@ -220,9 +221,7 @@ def seeded_post_sample(spark: SparkSession, tables_dir: str, n: int = 10000,
     key = md5_order_key(F.lit(f"{seed}:"), F.col("post_id").cast("string"), F.lit(":"),
                         F.date_format("crawled_at", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
     rest = [c for c in POST_COLUMNS if c not in ("post_id", "crawled_at")]
-    return (posts.withColumn("_k", key)
-            .orderBy("_k", *[F.col(c).asc_nulls_first() for c in rest]).limit(n)
-            .select(*POST_COLUMNS))
+    return first_rows(posts.withColumn("_k", key), "_k", n, [F.col(c).asc_nulls_first() for c in rest]).select(*POST_COLUMNS)
 
 
 def category_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
