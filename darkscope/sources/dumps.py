@@ -129,19 +129,23 @@ def exclusive_scan(df: DataFrame, part: str, order: str, block: str,
     return out.select(*[c for c in out.columns if c not in drop], *cols)
 
 
-def decode_lines(lines: DataFrame) -> DataFrame:
-    """``dump_id, line_no, text``: Latin-1 decoded, one trailing carriage return dropped."""
+def decode_lines(lines: DataFrame, block: Column) -> DataFrame:
+    """``dump_id, line_no, _blk, text``: Latin-1 decoded, one trailing carriage return dropped."""
     text = F.regexp_replace(F.decode(F.col("line"), "ISO-8859-1"), r"\r\z", "")
-    return lines.select("dump_id", "line_no", text.alias("text"))
+    return lines.select("dump_id", "line_no", block.alias("_blk"), text.alias("text"))
 
 
-def line_states(lines: DataFrame, block_size: int = LINE_BLOCK) -> DataFrame:
+def line_states(lines: DataFrame, block_size: int = LINE_BLOCK, block: Column | None = None) -> DataFrame:
     """Decoded lines with ``inside`` (the line starts within a quoted field), ``is_blank``,
     ``is_start`` (a record starts here), ``from_out`` (its end state when it starts out) and
-    ``ends_in`` (it ends within a quoted field)."""
-    df = decode_lines(lines).withColumn("_t", line_transition("text")) \
-        .select("dump_id", "line_no", "text", "_t.from_out", "_t.from_in") \
-        .withColumn("_blk", F.floor(F.col("line_no") / block_size))
+    ``ends_in`` (it ends within a quoted field).
+
+    Each task scans one block of lines: so many in a row, or those with an equal ``block``, which must
+    rise with the line number.
+    """
+    block = F.floor(F.col("line_no") / block_size) if block is None else block
+    df = decode_lines(lines, block).withColumn("_t", line_transition("text")) \
+        .select("dump_id", "line_no", "_blk", "text", "_t.from_out", "_t.from_in")
     is_const = F.col("from_out") == F.col("from_in")
     is_flip = (F.col("from_out") == _IN) & (F.col("from_in") == _OUT)
     flips = exclusive_scan(df, "dump_id", "line_no", "_blk", [("_flips", "sum", is_flip.cast("long"))])
@@ -192,9 +196,10 @@ def missing_to_null(field) -> Column:
     return F.when((f == "") | f.isin(list(MISSING_TOKENS)), F.lit(None).cast("string")).otherwise(f)
 
 
-def parsed_records(lines: DataFrame, block_size: int = LINE_BLOCK) -> tuple[DataFrame, DataFrame]:
+def parsed_records(lines: DataFrame, block_size: int = LINE_BLOCK,
+                   block: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """All records split into fields (null for unclosed lines), and the line states they came from."""
-    states = line_states(lines, block_size)
+    states = line_states(lines, block_size, block)
     records = assemble_records(states).withColumn("fields", F.when(F.col("closed"), split_csv_record("record")))
     return records, states
 
