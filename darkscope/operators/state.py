@@ -1,4 +1,4 @@
-"""Stored tables: fingerprinted materialisation, idempotent appends, current-state merges
+"""Stored tables: fingerprinted materialisation, tables derived file by file, current-state merges
 and validity-interval histories.
 
 All writes go through Spark's file committer, which writes ``_SUCCESS`` only after every
@@ -10,6 +10,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
+from collections.abc import Callable
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,18 +35,103 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def input_files(df: DataFrame) -> dict[str, str]:
+    """Version (size and modification time) of every file that a DataFrame reads.
+
+    Each folder is listed once, however many files it holds.
+    """
+    spark = df.sparkSession
+    files = {f.rpartition("/")[::2]: f for f in df.inputFiles()}
+    versions = {}
+    for folder in sorted({folder for folder, _ in files}):
+        fs, p = _fs(spark, unquote(folder))
+        for st in fs.listStatus(p):
+            f = files.get((folder, quote(st.getPath().getName())))
+            if f is not None:
+                versions[f] = f"{st.getLen()}-{st.getModificationTime()}"
+    return {f: versions.get(f, "") for f in sorted(files.values())}
+
+
 def input_fingerprint(df: DataFrame, extra: str = "") -> str:
     """Digest of the files a DataFrame reads (path, size, modification time) and ``extra``."""
-    spark = df.sparkSession
-    entries = []
-    for f in sorted(df.inputFiles()):
-        fs, p = _fs(spark, f)
-        st = fs.getFileStatus(p)
-        entries.append([f, int(st.getLen()), int(st.getModificationTime())])
-    blob = json.dumps([entries, extra], sort_keys=True).encode()
+    blob = json.dumps([sorted(input_files(df).items()), extra]).encode()
     return hashlib.sha256(blob).hexdigest()[:24]
 
 
+class FileByFileTable:
+    """Rows derived from the files of a growing input, each file computed once.
+
+    Every update derives the rows of new and changed files only and adds them as one more run below
+    ``root``: ``rows`` with the ``source_file`` of each, and ``files``, the versions that it covers. That
+    list is written last, so a run that was interrupted does not count. Stored runs are never rewritten;
+    of a file that several runs cover, the latest holds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def _runs(self) -> list[str]:
+        """Names of the complete runs, oldest first."""
+        fs, p = _fs(self.spark, self.root)
+        names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n for n in names if is_complete(self.spark, f"{self.root}/{n}/files"))
+
+    def _covered(self, runs: list[str]) -> dict[str, tuple[str, str]]:
+        """Run and version that hold for every file."""
+        held = {}
+        for run in runs:
+            for r in self.spark.read.parquet(f"{self.root}/{run}/files").collect():
+                held[r["file"]] = (run, r["version"])
+        return held
+
+    def update(self, source: DataFrame, derive: Callable[[DataFrame], DataFrame], partition_by: tuple[str, ...] = (),
+               known: tuple[str, ...] = ()) -> None:
+        """Store what ``derive`` makes of the new and changed files of ``source``, a plain Parquet scan.
+
+        ``derive`` gets the columns of the source and ``source_file``, which it must keep. Rows equal in the
+        ``known`` columns to one stored for a file that was since replaced or removed are not stored again.
+        """
+        runs, files = self._runs(), input_files(source)
+        covered = self._covered(runs)
+        new = [f for f, version in files.items() if covered.get(f, ("", ""))[1] != version]
+        if not new:
+            return
+        rows = derive(self.spark.read.schema(source.schema).parquet(*map(unquote, new))
+                      .withColumn("source_file", F.regexp_replace("_metadata.file_path", "^file:/+", "file:///")))
+        gone = [f for f in covered if f in new or f not in files]
+        if known and gone:
+            stored = self.read_all().join(F.broadcast(self._names(gone)), "source_file", "left_semi")
+            rows = rows.join(stored.select(*known), list(known), "left_anti")
+        run = f"{self.root}/{len(runs):08d}-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{run}/rows")
+        self.spark.createDataFrame([(f, files[f]) for f in new], "file string, version string").coalesce(1).write.parquet(f"{run}/files")
+
+    def _names(self, files: list[str]) -> DataFrame:
+        return self.spark.createDataFrame([(f,) for f in files], "source_file string")
+
+    def read_all(self) -> DataFrame:
+        """All rows ever stored, also those of files that are gone."""
+        runs = [self.spark.read.parquet(f"{self.root}/{run}/rows") for run in self._runs()]
+        if not runs:
+            raise ValueError(f"nothing is stored below {self.root}")
+        return reduce(DataFrame.unionByName, runs)
+
+    def read(self, source: DataFrame) -> DataFrame:
+        """The rows of the files that ``source`` reads now."""
+        runs, files = self._runs(), input_files(source)
+        covered = self._covered(runs)
+        parts = []
+        for run in runs:
+            listed = {r["file"] for r in self.spark.read.parquet(f"{self.root}/{run}/files").collect()}
+            outdated = [f for f in listed if covered[f][0] != run or f not in files]
+            if len(outdated) < len(listed):
+                rows = self.spark.read.parquet(f"{self.root}/{run}/rows")
+                parts.append(rows.join(F.broadcast(self._names(outdated)), "source_file", "left_anti") if outdated else rows)
+        if not parts:
+            raise ValueError(f"nothing is stored below {self.root} for these files")
+        return reduce(DataFrame.unionByName, parts).drop("source_file")
+
+
 def materialize(df: DataFrame, root: str, fingerprint: str, partition_by=()) -> DataFrame:
     """Store ``df`` once under ``root/<fingerprint>`` and read the stored table back.
 
@@ -79,16 +168,6 @@ def read_runs(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(*[f"{root.rstrip('/')}/{n}" for n in runs]) if runs else None
 
 
-def append_new(df: DataFrame, root: str, run: str) -> None:
-    """Append the rows of ``df`` that the table under ``root`` lacks.
-
-    Repeated rows count: a row that ``df`` holds three times and the table once is added twice.
-    A run that has completed is not applied again, and an interrupted one starts afresh.
-    """
-    stored = read_runs(df.sparkSession, root)
-    materialize(df if stored is None else df.exceptAll(stored.select(*df.columns)), root, run)
-
-
 def latest_per_key(rows: DataFrame, key: str, ts: str, counter: str,
                    first_seen: str | None = None) -> DataFrame:
     """Current state per key: the row with the latest ``ts``, the number of distinct ``ts``

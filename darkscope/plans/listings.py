@@ -17,9 +17,9 @@ from darkscope.operators.sentiment import MARKET_CUTS, sentiment_band_filter, se
 from darkscope.operators.tagging import risk_level
 from darkscope.plans.enriched import LISTING_KEY, listings_view, sentiment_of_text
 from darkscope.plans.reference_sql import LISTINGS_TEXT, ROW_CATS, SENTIMENT, TAGS, with_ctes
-from darkscope.operators.state import append_new, input_fingerprint
+from darkscope.operators.state import FileByFileTable
 from darkscope.session import storage_path
-from darkscope.sources.tables import LISTING_COLUMNS, Inputs
+from darkscope.sources.tables import LISTING_COLUMNS, LISTINGS, Inputs, read_table, spread
 
 LOG = logging.getLogger(__name__)
 
@@ -304,32 +304,38 @@ def listing_tone_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
 DESCRIPTION_MAX = 200
 
 
-def alert_rows(enriched: DataFrame, lists) -> DataFrame:
+def alert_rows(enriched: DataFrame, lists, extra: tuple[str, ...] = ()) -> DataFrame:
     """One alert record per threat listing row."""
     d = F.coalesce(F.col("description"), F.lit(""))
     short = F.when(F.length(d) > DESCRIPTION_MAX,
                    F.concat(F.substring(d, 1, DESCRIPTION_MAX), F.lit("..."))).otherwise(d)
     risk = risk_columns("combined_text", "price", "threat_categories", lists)
     return (enriched.where("is_threat")
-            .select(*LISTING_KEY, "title", short.alias("description_short"), "price", "seller",
+            .select(*LISTING_KEY, *extra, "title", short.alias("description_short"), "price", "seller",
                     "category", F.col("threat_categories").alias("detected_categories"),
                     risk_level("threat_categories").alias("risk_level"),
                     risk["risk_score"].alias("risk_score"), risk["risk_band"].alias("risk_band"),
                     sentiment_label("sentiment", MARKET_CUTS).alias("tone_band")))
 
 
+def listing_alerts(spark: SparkSession, tables_dir: str, alerts_dir: str | None = None) -> FileByFileTable:
+    """The table of all alerts given so far for the listings of one folder."""
+    return FileByFileTable(spark, alerts_dir or storage_path(spark, "alerts", "listing_alerts", source=tables_dir))
+
+
 def listing_alert_feed(spark: SparkSession, tables_dir: str,
                        alerts_dir: str | None = None) -> DataFrame:
     """Alert records of every threat listing, appended to the alert table.
 
-    Only alerts that the table lacks are appended, so it holds one for every listing row however
-    often the job runs and however the listings grow.
+    Only the listings of new and changed files are judged for the table. It gets one alert for each of
+    their rows, unless the same scrape has had its alert in a file that was since replaced or removed.
     """
     inp, v = _view(spark, tables_dir, sentiment=True)
-    alerts = alert_rows(v, inp.term_lists())
-    append_new(alerts, alerts_dir or storage_path(spark, "alerts", "listing_alerts", source=tables_dir),
-               input_fingerprint(inp.listings()))
-    return alerts
+    lists = inp.term_lists()
+    listing_alerts(spark, tables_dir, alerts_dir).update(
+        read_table(spark, tables_dir, LISTINGS, LISTING_COLUMNS),
+        lambda rows: alert_rows(listings_view(inp, spread(rows, LISTING_KEY)), lists, ("source_file",)), known=tuple(LISTING_KEY))
+    return alert_rows(v, lists)
 
 
 def seller_threat_graph(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 
-from darkscope.plans import listings, state_jobs
+from darkscope.plans import ingest, listings, state_jobs
 from darkscope.session import fresh_work_path, storage_path
 from darkscope.sources import dumps
 from darkscope.sources.tables import LISTING_COLUMNS, LISTINGS, POST_COLUMNS, POSTS, table_path
@@ -23,11 +24,11 @@ def tables(small_dir, scratch):
     return scratch
 
 
-def add_listings(spark, tables, rows):
+def add_listings(spark, tables, rows, mode="append"):
     names = {"listing_id": "long", "scraped_at": "timestamp_ntz"}
     schema = ", ".join(f"{c} {names.get(c, 'string')}" for c in LISTING_COLUMNS)
     full = [tuple(r.get(c) for c in LISTING_COLUMNS) for r in rows]
-    spark.createDataFrame(full, schema).coalesce(1).write.mode("append").parquet(table_path(tables, LISTINGS))
+    spark.createDataFrame(full, schema).coalesce(1).write.mode(mode).parquet(table_path(tables, LISTINGS))
 
 
 def scrape(listing_id, day, price="5", title="made-up ransomware kit"):
@@ -76,12 +77,40 @@ def test_alert_table_holds_every_threat_row_once(spark, tables, scratch):
     add_listings(spark, tables, [scrape(1, 1), scrape(2, 0)])
     for _ in range(2):
         feed = listings.listing_alert_feed(spark, tables, out).collect()
-    stored = spark.read.parquet(os.path.join(out, "*")).collect()
+    stored = listings.listing_alerts(spark, tables, out).read_all().collect()
     key = lambda r: (r.listing_id, r.scraped_at)
     assert sorted(map(key, stored)) == sorted(map(key, feed)) == [
         (1, DAYS[0]), (1, DAYS[1]), (2, DAYS[0]), (2, DAYS[0]), (2, DAYS[0])]
 
 
+def test_alerts_of_a_replaced_table_are_not_given_again(spark, tables, scratch):
+    out = os.path.join(scratch, "alerts")
+    add_listings(spark, tables, [scrape(1, 0), scrape(2, 0)])
+    listings.listing_alert_feed(spark, tables, out)
+    add_listings(spark, tables, [scrape(2, 0), scrape(3, 1)], "overwrite")
+    assert len(listings.listing_alert_feed(spark, tables, out).collect()) == 2
+    stored = listings.listing_alerts(spark, tables, out).read_all().collect()
+    assert sorted((r.listing_id, r.scraped_at) for r in stored) == [(1, DAYS[0]), (2, DAYS[0]), (3, DAYS[1])]
+
+
+def test_enrichment_computes_new_files_only(spark, tables, scratch):
+    out = os.path.join(scratch, "enriched")
+    written = lambda: {f: os.path.getmtime(f) for f in glob.glob(f"{out}/*/*/rows/*.parquet")}
+    add_listings(spark, tables, [scrape(1, 0), scrape(1, 0), scrape(3, 0, title="a plain book")])
+    assert ingest.enrich_listings(spark, tables, out).count() == 3
+    first = written()
+    assert ingest.enrich_listings(spark, tables, out).count() == 3
+    assert written() == first
+    add_listings(spark, tables, [scrape(4, 1)])
+    rows = ingest.enrich_listings(spark, tables, out).collect()
+    assert sorted((r.listing_id, r.is_threat) for r in rows) == [(1, True), (1, True), (3, False), (4, True)]
+    assert first.items() < written().items()
+    added = spark.read.parquet(*(written().keys() - first.keys()))
+    assert [r.listing_id for r in added.select("listing_id").collect()] == [4]
+    add_listings(spark, tables, [scrape(5, 1)], "overwrite")
+    assert [r.listing_id for r in ingest.enrich_listings(spark, tables, out).collect()] == [5]
+
+
 def test_trending_threats_of_an_empty_table(spark, tables):
     add_listings(spark, tables, [])
     assert {(r.listings, r.pct) for r in listings.trending_threats(spark, tables).collect()} == {(0, 0.0)}
