@@ -40,26 +40,68 @@ def present_count(text, terms) -> Column:
     return sum((F.instr(t, term) > 0).cast("int") for term in terms)
 
 
-def risk_columns(text, price, categories, lists: dict[str, tuple[str, ...]]) -> dict[str, Column]:
-    """Score, band and the first three factors that fired, as a dict of columns."""
-    n_cat = F.size(col_of(categories))
+def risk_factors(text, price, categories, lists: dict[str, tuple[str, ...]]) -> list[tuple[str, Column, Column]]:
+    """Code, points and sentence of every risk factor, in the order in which they are named."""
+    cats = col_of(categories)
+    n_cat = F.size(cats)
     cat_pts = F.when(n_cat >= 2, TWO_CATEGORY_POINTS).when(n_cat == 1, ONE_CATEGORY_POINTS).otherwise(0)
-    high = present_count(text, lists.get("risk_high", ())) * HIGH_RISK_POINTS
-    medium = present_count(text, lists.get("risk_medium", ())) * MEDIUM_RISK_POINTS
+    high, medium, urgency, technical = (present_count(text, lists.get(f"risk_{name}", ()))
+                                        for name in ("high", "medium", "urgency", "technical"))
     p = digits_and_dots_number(price)
     price_pts = F.when(p < CHEAP_PRICE, CHEAP_POINTS).when(p > DEAR_PRICE, DEAR_POINTS).otherwise(0)
-    urgency = present_count(text, lists.get("risk_urgency", ())) * URGENCY_POINTS
-    tech_n = present_count(text, lists.get("risk_technical", ()))
-    tech = F.when(tech_n >= TECHNICAL_MIN, TECHNICAL_POINTS).otherwise(0)
-    parts = [("categories", cat_pts), ("high_risk", high), ("medium_risk", medium),
-             ("price", price_pts), ("urgency", urgency), ("technical", tech)]
-    score = sum(c for _, c in parts).cast("int")
+
+    def filled(before: str, value: Column, after: str) -> Column:
+        return F.concat(F.lit(before), value.cast("string"), F.lit(after))
+
+    return [
+        ("categories", cat_pts, F.when(n_cat >= 2, filled(
+            "Multiple threat categories (", n_cat, ") indicate sophisticated malicious operations")).otherwise(filled(
+                "Single threat category (", F.get(cats, 0), ") detected with focused malicious intent"))),
+        ("high_risk", high * HIGH_RISK_POINTS, filled(
+            "Contains ", high, " high-risk keywords indicating explicit malicious activities")),
+        ("medium_risk", medium * MEDIUM_RISK_POINTS, filled(
+            "Contains ", medium, " medium-risk technical terms suggesting tool-based threats")),
+        ("price", price_pts, F.when(p < CHEAP_PRICE, filled(
+            "Extremely low price ($", printf_two_decimals(p), ") suggests scam or mass-distribution tactics")).otherwise(filled(
+                "High price ($", printf_two_decimals(p), ") indicates premium malicious services"))),
+        ("urgency", urgency * URGENCY_POINTS, filled(
+            "Uses ", urgency, " urgency tactics to pressure potential victims")),
+        ("technical", F.when(technical >= TECHNICAL_MIN, TECHNICAL_POINTS).otherwise(0), filled(
+            "Technical sophistication (", technical, " advanced terms) suggests professional criminal operations")),
+    ]
+
+
+def risk_columns(text, price, categories, lists: dict[str, tuple[str, ...]]) -> dict[str, Column]:
+    """Score, band and the first three factors that fired, as a dict of columns."""
+    factors = risk_factors(text, price, categories, lists)
+    score = sum(points for _, points, _ in factors).cast("int")
     band = (F.when(score >= SIGNIFICANT_FROM, "significant")
             .when(score >= MODERATE_FROM, "moderate").otherwise("minimal"))
-    fired = conditional_list([(c > 0, F.lit(name)) for name, c in parts])
+    fired = conditional_list([(points > 0, F.lit(code)) for code, points, _ in factors])
     return {"risk_score": score, "risk_band": band, "top_factors": F.slice(fired, 1, 3)}
 
 
+# What the bands of the risk score say about a posting.
+RISK_BAND_WORDS = {"significant": "presents significant security threats", "moderate": "shows moderate threat indicators",
+                   "minimal": "has minimal threat indicators"}
+
+
+def risk_explanation(text, price, categories, lists: dict[str, tuple[str, ...]]) -> Column:
+    """Score, meaning of its band and the first three factors that fired, in sentences."""
+    cols = risk_columns(text, price, categories, lists)
+    fired = F.slice(conditional_list([(points > 0, sentence) for _, points, sentence
+                                      in risk_factors(text, price, categories, lists)]), 1, 3)
+    reasons = F.when(F.size(fired) > 0, F.concat(F.lit("Key factors: "), F.array_join(fired, "; "), F.lit("."))) \
+        .otherwise("No significant risk factors identified in content analysis.")
+    return F.concat(F.lit("Risk assessment score: "), cols["risk_score"].cast("string"), F.lit("/100. This posting "),
+                    band_text(cols["risk_band"], RISK_BAND_WORDS), F.lit(". "), reasons)
+
+
+def band_text(band: Column, words: dict[str, str]) -> Column:
+    """The text that belongs to a band."""
+    return F.coalesce(*[F.when(band == name, text) for name, text in words.items()])
+
+
 def tone_columns(text, lists: dict[str, tuple[str, ...]]) -> dict[str, Column]:
     """Counts of present tone terms per list and the weighted content score."""
     counts = {name: present_count(text, lists.get(f"tone_{name}", ())).cast("int")
@@ -68,13 +110,51 @@ def tone_columns(text, lists: dict[str, tuple[str, ...]]) -> dict[str, Column]:
     return {**counts, "content_score": content.cast("double")}
 
 
-def tone_factors(counts: dict[str, Column]) -> Column:
-    """First three tone factors that fired, in list order; technical needs three terms."""
-    fired = [(counts[name] > (TONE_TECHNICAL_MIN - 1 if name == "technical" else 0), F.lit(name))
+def fired_tones(counts: dict[str, Column], labels: dict[str, Column]) -> Column:
+    """Labels of the first three tone factors that fired, in list order; technical needs three terms."""
+    fired = [(counts[name] > (TONE_TECHNICAL_MIN - 1 if name == "technical" else 0), labels[name])
              for name in TONE_LISTS]
     return F.slice(conditional_list(fired), 1, 3)
 
 
+def tone_factors(counts: dict[str, Column]) -> Column:
+    """Names of the first three tone factors that fired."""
+    return fired_tones(counts, {name: F.lit(name) for name in TONE_LISTS})
+
+
+# What follows the number of terms of a tone factor.
+TONE_WORDS = {
+    "positive": "positive marketing terms (quality/reliability focus)",
+    "service": "customer service oriented terms",
+    "negative": "aggressive/hostile terms indicating malicious intent",
+    "concealment": "concealment/evasion terms",
+    "technical": "technical terms suggesting professional approach",
+}
+# What a tone band means, and how to read it on a criminal market.
+TONE_MEANING = {
+    "positive": "This indicates optimistic or promotional language designed to attract customers.",
+    "negative": "This reflects hostile, aggressive, or explicitly harmful language patterns.",
+    "neutral": "This suggests factual, technical, or business-like communication without strong emotional bias.",
+}
+TONE_READING = {
+    "positive": "High positive sentiment in criminal contexts often indicates sophisticated marketing tactics "
+                "to build trust and credibility.",
+    "negative": "Negative sentiment typically correlates with explicit criminal intent and aggressive cyber activities.",
+    "neutral": "Neutral sentiment may indicate professional criminal services attempting to appear legitimate "
+               "through objective descriptions.",
+}
+
+
+def tone_explanation(score, band, counts: dict[str, Column]) -> Column:
+    """Tone band, score, the first three tone factors with their term counts and the reading of the band."""
+    tone = col_of(band)
+    fired = fired_tones(counts, {name: F.concat(counts[name].cast("string"), F.lit(" " + TONE_WORDS[name])) for name in TONE_LISTS})
+    analysis = F.when(F.size(fired) > 0, F.concat(F.lit("Content analysis reveals: "), F.array_join(fired, "; "), F.lit(". "))) \
+        .otherwise("")
+    return F.concat(F.initcap(tone), F.lit(" sentiment detected (score: "), printf_two_decimals(score), F.lit("). "),
+                    band_text(tone, TONE_MEANING), F.lit(" "), analysis, band_text(tone, TONE_READING))
+
+
 def printf_two_decimals(value) -> Column:
     """``printf('%.2f')`` of a double, rounding on its exact binary value like C does.
 

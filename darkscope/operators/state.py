@@ -18,6 +18,8 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from darkscope.session import fresh_work_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -132,6 +134,13 @@ class FileByFileTable:
         return reduce(DataFrame.unionByName, parts).drop("source_file")
 
 
+def set_aside(df: DataFrame, name: str) -> DataFrame:
+    """Write rows once below the checkpoint folder and read them back, so that several steps share them."""
+    path = fresh_work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, root: str, fingerprint: str, partition_by=()) -> DataFrame:
     """Store ``df`` once under ``root/<fingerprint>`` and read the stored table back.
 

@@ -1,5 +1,5 @@
-"""Threat classifier: taxonomy labels, a seeded stratified split, a TF-IDF vocabulary fitted
-on training posts, multinomial naive Bayes, hold-out predictions and their evaluation.
+"""Threat classifier of posts or listings: taxonomy labels, a seeded stratified split, a TF-IDF
+vocabulary fitted on the training rows, multinomial naive Bayes, hold-out predictions and their evaluation.
 
 Model parameters (vocabulary, idf, class totals) are small, bounded by ``max_features``,
 and are collected to score documents where they lie.
@@ -7,18 +7,21 @@ and are collected to score documents where they lie.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkscope.functions.text import md5_order_key
 from darkscope.operators.reports import ranked
 from darkscope.operators.sampling import split_by_rank
-from darkscope.operators.state import input_fingerprint
 from darkscope.operators.textstats import naive_bayes_udf, term_frequencies_udf, tfidf_weights_udf
-from darkscope.plans.enriched import POST_KEY, posts_view
+from darkscope.plans.enriched import LISTING_KEY, POST_KEY, listings_view, posts_view
 from darkscope.plans.reference_sql import POSTS_TEXT, ROW_CATS, TAGS, with_ctes
 from darkscope.session import storage_path
-from darkscope.sources.tables import POST_COLUMNS, Inputs
+from darkscope.sources.tables import LISTING_COLUMNS, POST_COLUMNS, Inputs
 
 TEST_FRACTION = 0.2
 SPLIT_SEED = 42
@@ -26,12 +29,26 @@ MAX_FEATURES = 1000
 MIN_TRAIN_ROWS = 10
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """A table to learn from: its two key columns, all its columns and its tagged view."""
+
+    name: str
+    key: tuple[str, str]
+    columns: tuple[str, ...]
+    view: Callable[[Inputs], DataFrame]
+
+
+POSTS = Corpus("posts", tuple(POST_KEY), POST_COLUMNS, lambda inp: posts_view(inp, sentiment=False))
+LISTINGS = Corpus("listings", tuple(LISTING_KEY), LISTING_COLUMNS, lambda inp: listings_view(inp, sentiment=False))
+
+
 class Model:
-    """Everything fitted from one data folder, built lazily and shared by the jobs."""
+    """Everything fitted from one table of a data folder, built lazily and shared by the jobs."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, max_features: int = MAX_FEATURES,
+    def __init__(self, spark: SparkSession, tables_dir: str, corpus: Corpus = POSTS, max_features: int = MAX_FEATURES,
                  seed: int = SPLIT_SEED):
-        self.spark, self.inp = spark, Inputs(spark, tables_dir)
+        self.spark, self.inp, self.corpus = spark, Inputs(spark, tables_dir), corpus
         self.max_features, self.seed = max_features, seed
         self._split = self._vocab = self._params = None
 
@@ -39,19 +56,16 @@ class Model:
     def stop_words(self):
         return self.inp.term_list("stop_words")
 
-    def labelled(self) -> DataFrame:
-        return posts_view(self.inp, sentiment=False)
-
     def split(self) -> DataFrame:
-        """Every post row with ``is_threat`` and ``is_test``."""
+        """Every row with ``is_threat`` and ``is_test``."""
         if self._split is None:
-            v = self.labelled()
-            key = md5_order_key(F.lit(f"{self.seed}:"), F.col("post_id").cast("string"))
-            rest = [F.col(c).asc_nulls_first() for c in POST_COLUMNS if c not in ("post_id",)]
-            split = split_by_rank(v, "is_threat", key, rest, TEST_FRACTION)
+            name, time = self.corpus.key
+            key = md5_order_key(F.lit(f"{self.seed}:"), F.col(name).cast("string"))
+            rest = [F.col(c).asc_nulls_first() for c in (time, *self.corpus.columns) if c != name]
+            split = split_by_rank(self.corpus.view(self.inp), "is_threat", key, rest, TEST_FRACTION)
             # Every later step reads the split; a reliable checkpoint of its narrow columns
             # cuts the lineage so tagging and ranking run once.
-            self._split = split.select(*POST_KEY, "combined_text", "is_threat", "is_test") \
+            self._split = split.select(*self.corpus.key, "combined_text", "is_threat", "is_test") \
                 .checkpoint(eager=True)
         return self._split
 
@@ -108,11 +122,11 @@ class Model:
 
     def trainable(self) -> bool:
         counts = {r["is_threat"]: r["n"] for r in
-                  self.labelled().groupBy("is_threat").agg(F.count("*").alias("n")).collect()}
+                  self.split().groupBy("is_threat").agg(F.count("*").alias("n")).collect()}
         return sum(counts.values()) > MIN_TRAIN_ROWS and counts.get(True, 0) > 0
 
     def predictions(self) -> DataFrame:
-        """``post_id, crawled_at, actual, predicted`` for every test row."""
+        """The key, ``actual`` and ``predicted`` for every test row."""
         params = self.parameters().collect()
         prior, prob = {}, {}
         for r in params:
@@ -120,10 +134,10 @@ class Model:
             prob.setdefault(r["is_threat"], {})[r["term"]] = r["log_prob"]
         test = self.vectors(self.split().where("is_test"))
         if not prior:
-            return test.select(*POST_KEY, F.col("is_threat").alias("actual"),
+            return test.select(*self.corpus.key, F.col("is_threat").alias("actual"),
                                F.lit(False).alias("predicted"))
         predict = naive_bayes_udf(prior, prob)
-        return test.select(*POST_KEY, F.col("is_threat").alias("actual"),
+        return test.select(*self.corpus.key, F.col("is_threat").alias("actual"),
                            predict("vector").alias("predicted"))
 
 
@@ -201,37 +215,53 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_from_cells(confusion_cells(Model(spark, tables_dir).predictions()))
 
 
-def top_predictive_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Terms with the largest threat minus non-threat log-probability."""
-    params = Model(spark, tables_dir).parameters()
-    t = params.where("is_threat").select("term", F.col("log_prob").alias("lt"))
-    f = params.where("not is_threat").select("term", F.col("log_prob").alias("lf"))
+def threat_terms(parameters: DataFrame, k: int) -> DataFrame:
+    """The ``k`` terms with the largest threat minus non-threat log-probability."""
+    t = parameters.where("is_threat").select("term", F.col("log_prob").alias("lt"))
+    f = parameters.where("not is_threat").select("term", F.col("log_prob").alias("lf"))
     diff = t.join(f, "term").select("term", (F.col("lt") - F.col("lf")).alias("diff"))
     return ranked(diff, [F.col("diff").desc(), F.col("term").asc()], k).select("rank", "term", "diff")
 
 
-def train_threat_classifier(spark: SparkSession, tables_dir: str,
-                            out_dir: str | None = None) -> DataFrame:
-    """Label, split, fit and evaluate; stores the vocabulary, parameters, report and matrix.
+def top_predictive_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Terms with the largest threat minus non-threat log-probability."""
+    return threat_terms(Model(spark, tables_dir).parameters(), k)
+
+
+def train_and_store(model: Model, root: str, terms: int = 20) -> DataFrame:
+    """Fit and evaluate; stores vocabulary, parameters, top terms, predictions, matrix and report under ``root``.
 
     Returns the hold-out predictions, or no rows when there is too little data to train.
     """
-    model = Model(spark, tables_dir)
+    spark = model.spark
     if not model.trainable():
-        return spark.createDataFrame([], "post_id long, crawled_at timestamp_ntz, "
-                                         "actual boolean, predicted boolean")
-    root = out_dir or storage_path(spark, "classifier", input_fingerprint(model.inp.posts()))
-    model.vocabulary().write.mode("overwrite").parquet(f"{root}/vocabulary")
-    model.parameters().write.mode("overwrite").parquet(f"{root}/parameters")
-    pred = model.predictions()
-    pred.write.mode("overwrite").parquet(f"{root}/predictions")
+        return model.split().select(*model.corpus.key, F.col("is_threat").alias("actual"),
+                                    F.col("is_threat").alias("predicted")).limit(0)
+    model.vocabulary().write.parquet(f"{root}/vocabulary")
+    model.parameters().write.parquet(f"{root}/parameters")
+    threat_terms(model.parameters(), terms).write.parquet(f"{root}/top_terms")
+    model.predictions().write.parquet(f"{root}/predictions")
     stored = spark.read.parquet(f"{root}/predictions")
     cells = confusion_cells(stored)
-    cells.write.mode("overwrite").parquet(f"{root}/confusion_matrix")
-    report_from_cells(cells).write.mode("overwrite").parquet(f"{root}/classification_report")
+    cells.write.parquet(f"{root}/confusion_matrix")
+    report_from_cells(cells).write.parquet(f"{root}/classification_report")
     return stored
 
 
+def train_threat_classifier(spark: SparkSession, tables_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Label posts, split them, fit and evaluate; everything is stored in a new folder.
+
+    Returns the hold-out predictions, or no rows when there is too little data to train.
+    """
+    return train_and_store(Model(spark, tables_dir), out_dir or storage_path(spark, "classifier", "posts", uuid.uuid4().hex))
+
+
+def train_listing_threat_classifier(spark: SparkSession, tables_dir: str,
+                                    out_dir: str | None = None) -> DataFrame:
+    """The same for listings, by title and description."""
+    return train_and_store(Model(spark, tables_dir, LISTINGS),
+                           out_dir or storage_path(spark, "classifier", "listings", uuid.uuid4().hex))
 
 
 # Reference SQL (DuckDB) of the split: rank within each label by the seeded hash.

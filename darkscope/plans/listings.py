@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkscope.functions.text import combined_text, conditional_list, md5_order_key
 from darkscope.operators import reports as R
+from darkscope.operators.export import export_csv
 from darkscope.operators.order_statistics import exact_quantile
-from darkscope.operators.risk import printf_two_decimals, risk_columns, tone_columns, tone_factors
+from darkscope.operators.risk import (printf_two_decimals, risk_columns, risk_explanation, tone_columns,
+                                      tone_explanation, tone_factors)
 from darkscope.operators.sampling import first_rows
 from darkscope.operators.sentiment import MARKET_CUTS, sentiment_band_filter, sentiment_label
 from darkscope.operators.tagging import risk_level
 from darkscope.plans.enriched import LISTING_KEY, listings_view, sentiment_of_text
 from darkscope.plans.reference_sql import LISTINGS_TEXT, ROW_CATS, SENTIMENT, TAGS, with_ctes
-from darkscope.operators.state import FileByFileTable
+from darkscope.operators.state import FileByFileTable, set_aside
 from darkscope.session import storage_path
 from darkscope.sources.tables import LISTING_COLUMNS, LISTINGS, Inputs, read_table, spread
 
-LOG = logging.getLogger(__name__)
-
 DEFAULT_DISPLAY = ("title", "price", "seller", "category", "seller_location", "availability",
                    "quantity_in_stock")
 # Upper bound of the price filter when no threat listing has a positive price.
@@ -187,11 +187,11 @@ def top_sellers(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
 
 def preview_listings(spark: SparkSession, tables_dir: str, n: int = 50,
                      columns=DEFAULT_DISPLAY) -> DataFrame:
-    """The first n listing rows by listing id and scrape time, with the display columns."""
+    """The first n listing rows by listing id and scrape time, with the chosen columns (none chosen: all)."""
     if not 10 <= n <= 1000:
         raise ValueError("preview size must be between 10 and 1000 rows")
     df = Inputs(spark, tables_dir).listings()
-    cols = [c for c in columns if c in df.columns and not c.startswith("_c")]
+    cols = [c for c in columns or df.columns if c in df.columns and c not in LISTING_KEY and not c.startswith("_c")]
     order = [F.col("listing_id").asc(), F.col("scraped_at").asc()]
     out = R.ranked(df, order, n, "ordinal")
     return out.select("ordinal", *LISTING_KEY, *cols)
@@ -216,67 +216,55 @@ def filter_listings_by_price(spark: SparkSession, tables_dir: str, low: float =
             .select(*LISTING_KEY, "price", "price_usd"))
 
 
+EXPORT_COLUMNS = (*LISTING_COLUMNS, "price_usd", "threat_categories", "sentiment")
+SEARCH_COLUMNS = ("title", "price_usd", "categories", "sentiment")
+
+
 def threat_search(enriched: DataFrame, categories=(), band: str = "all", low: float = 0,
                   high: float | None = None) -> DataFrame:
     """Threat rows matching the categories (any; none selected keeps all), the sentiment
-    band and the inclusive price range, which always drops null prices."""
-    threats = enriched.where("is_threat")
-    if high is None:
-        high = default_price_high(threats)
-    cond = sentiment_band_filter("sentiment", band) & F.col("price_usd").between(F.lit(low), F.lit(high))
+    band and the inclusive price range, which always drops null prices.
+
+    The listings are read once: their threats, or with a given upper price the matches only, are set
+    aside, and the default upper price and the match count come from there.
+    """
+    price = F.col("price_usd")
+    cond = sentiment_band_filter("sentiment", band) & (price >= F.lit(low))
     if categories:
         cond = cond & F.arrays_overlap("threat_categories", F.lit(list(categories)))
-    return threats.where(cond)
+    threats = enriched.where("is_threat").select(*EXPORT_COLUMNS)
+    if high is not None:
+        return set_aside(threats.where(cond & (price <= F.lit(high))), "threat_search")
+    threats = set_aside(threats, "threat_search")
+    return threats.where(cond & (price <= F.lit(default_price_high(threats))))
 
 
 def search_threat_listings(spark: SparkSession, tables_dir: str, categories=(), band: str = "all",
-                           low: float = 0, high: float | None = None) -> DataFrame:
-    """Combined threat search with the number of matches on every row."""
-    _, v = _view(spark, tables_dir, sentiment=True)
-    return _with_match_count(threat_search(v, categories, band, low, high))
-
-
-def _with_match_count(hits: DataFrame) -> DataFrame:
-    # The count is one aggregate collected to the driver, so the rows are never gathered
-    # into a single window partition.
-    n = hits.count()
-    return hits.select(*LISTING_KEY, "title", "price_usd",
-                       F.col("threat_categories").alias("categories"), "sentiment",
-                       F.lit(n).cast("long").alias("matches"))
-
+                           low: float = 0, high: float | None = None, columns=SEARCH_COLUMNS) -> DataFrame:
+    """Combined threat search with the number of matches on every row.
 
-EXPORT_COLUMNS = (*LISTING_COLUMNS, "price_usd", "threat_categories", "sentiment")
+    ``columns`` chooses what is shown besides the key and that number; an empty choice shows everything.
+    """
+    _, v = _view(spark, tables_dir, sentiment=True)
+    hits = threat_search(v, categories, band, low, high).withColumnRenamed("threat_categories", "categories")
+    matches = hits.count()
+    shown = [c for c in columns or hits.columns if c not in LISTING_KEY]
+    return hits.select(*LISTING_KEY, *shown, F.lit(matches).cast("long").alias("matches"))
 
 
 def export_threat_search(spark: SparkSession, tables_dir: str, categories=(), band: str = "all",
                          low: float = 0, high: float | None = None,
                          out_dir: str | None = None) -> DataFrame:
-    """Write every matching row, all columns, as CSV with a header; returns the rows.
+    """Write every matching row, all columns, as CSV to a new folder; returns the rows.
 
-    The category list is written as ``;``-joined text, since CSV has no array type. The
-    number of matches is logged through :func:`export_csv`.
+    The number of matches is logged.
     """
     _, v = _view(spark, tables_dir, sentiment=True)
-    hits = threat_search(v, categories, band, low, high).select(*EXPORT_COLUMNS)
-    target = out_dir or storage_path(spark, "exports", "threat_search")
-    matches = export_csv(hits, target)
-    LOG.info("exported %d matching threat listings to %s", matches, target)
+    hits = threat_search(v, categories, band, low, high)
+    export_csv(hits, out_dir or storage_path(spark, "exports", "threat_search", uuid.uuid4().hex))
     return hits
 
 
-def export_csv(df: DataFrame, path: str) -> int:
-    """Write a DataFrame as headed, double-quote-escaped CSV files; returns the row count."""
-    flat = df.select(*[F.array_join(F.col(f.name), ";").alias(f.name)
-                       if f.dataType.typeName() == "array" else F.col(f.name)
-                       for f in df.schema.fields])
-    (flat.write.mode("overwrite")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
-    return flat.sparkSession.read.option("header", True).option("multiLine", True) \
-        .option("escape", '"').csv(path).count()
-
-
 def listing_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Additive rule score, its band and the first three factors that fired."""
     inp, v = _view(spark, tables_dir)
@@ -284,6 +272,24 @@ def listing_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return v.select(*LISTING_KEY, *[c.alias(n) for n, c in cols.items()])
 
 
+def listing_risk_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk score and band, with a sentence for each of the first three factors that fired."""
+    inp, v = _view(spark, tables_dir)
+    args = ("combined_text", "price", "threat_categories", inp.term_lists())
+    cols = risk_columns(*args)
+    return v.select(*LISTING_KEY, cols["risk_score"].alias("risk_score"), cols["risk_band"].alias("risk_band"),
+                    risk_explanation(*args).alias("explanation"))
+
+
+def listing_tone_in_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tone band, with what the sentiment score means and which terms shape it in sentences."""
+    inp, v = _view(spark, tables_dir, sentiment=True)
+    band = sentiment_label("sentiment", MARKET_CUTS)
+    return v.select(*LISTING_KEY, "sentiment", "combined_text", band.alias("tone_band")).select(
+        *LISTING_KEY, "tone_band",
+        tone_explanation("sentiment", "tone_band", tone_columns("combined_text", inp.term_lists())).alias("explanation"))
+
+
 def listing_tone_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of present tone terms per list, and the weighted content score."""
     inp, v = _view(spark, tables_dir)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkscope.functions.text import combined_text, conditional_list, md5_order_key
 from darkscope.operators import reports as R
+from darkscope.operators.export import export_csv
 from darkscope.operators.sampling import first_rows
 from darkscope.operators.sentiment import FORUM_CUTS, sentiment_band_filter, sentiment_label
+from darkscope.operators.state import set_aside
 from darkscope.operators.tagging import category_keyword_rows, risk_level
 from darkscope.plans.enriched import POST_KEY, posts_view
+from darkscope.session import storage_path
 from darkscope.sources.tables import POST_COLUMNS, Inputs
 from darkscope.plans.reference_sql import POSTED_AT, POSTS_TEXT, ROW_CATS, SENTIMENT, TAGS, with_ctes
 
@@ -213,6 +217,33 @@ def filter_posts_by_categories_and_time(
             .select(*POST_KEY, "posted_at", "matched"))
 
 
+POST_DISPLAY = ("forum_name", "thread_title", "username", "user_type", "post_content", "datetime", "sentiment")
+
+
+def search_threat_posts(
+        spark: SparkSession, tables_dir: str, categories=("ransomware", "stealer"), band: str = "negative",
+        start: dt.datetime | None = dt.datetime(2023, 1, 1), end: dt.datetime | None = dt.datetime(2024, 1, 1),
+        columns=POST_DISPLAY, out_dir: str | None = None) -> DataFrame:
+    """Threat posts in any selected category (none selected: all), in a sentiment band and posted in ``[start, end)``.
+
+    Without either bound, posts of unknown time match as well. Every match is exported with all columns
+    as CSV to a new folder, and their number is logged. ``columns`` chooses what is returned besides the
+    key; an empty choice returns everything.
+    """
+    _, v = _view(spark, tables_dir, sentiment=True)
+    cond = F.col("is_threat") & sentiment_band_filter("sentiment", band)
+    if categories:
+        cond = cond & F.arrays_overlap("threat_categories", F.lit(list(categories)))
+    if start is not None:
+        cond = cond & (F.col("posted_at") >= F.lit(start).cast("timestamp_ntz"))
+    if end is not None:
+        cond = cond & (F.col("posted_at") < F.lit(end).cast("timestamp_ntz"))
+    hits = set_aside(v.where(cond).select(
+        *POST_COLUMNS, "posted_at", F.col("threat_categories").alias("categories"), "sentiment"), "post_search")
+    export_csv(hits, out_dir or storage_path(spark, "exports", "post_search", uuid.uuid4().hex))
+    return hits.select(*POST_KEY, *[c for c in columns or hits.columns if c not in POST_KEY])
+
+
 def seeded_post_sample(spark: SparkSession, tables_dir: str, n: int = 10000,
                        seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` post rows, chosen by a seeded hash order that does not depend
@@ -357,6 +388,13 @@ SELECT pt.post_id, pt.crawled_at, pt.posted_at, sel.matched
 FROM pt JOIN sel ON sel._rid = pt._rid
 WHERE pt.posted_at >= TIMESTAMP '2023-01-01 00:00:00' AND pt.posted_at < TIMESTAMP '2024-01-01 00:00:00'"""
 
+SEARCH_THREAT_POSTS_SQL = with_ctes(POSTS_TEXT, TAGS, SENTIMENT) + """
+SELECT p.post_id, p.crawled_at, p.forum_name, p.thread_title, p.username, p.user_type, p.post_content, p.datetime, sent.sentiment
+FROM p JOIN sent ON sent._rid = p._rid
+WHERE p._rid IN (SELECT _rid FROM tags WHERE category IN ('ransomware', 'stealer')) AND sent.sentiment < 0.3
+  AND """ + POSTED_AT.replace("datetime", "p.datetime") + """ >= TIMESTAMP '2023-01-01 00:00:00'
+  AND """ + POSTED_AT.replace("datetime", "p.datetime") + """ < TIMESTAMP '2024-01-01 00:00:00'"""
+
 SEEDED_POST_SAMPLE_SQL = """
 SELECT post_id, forum_name, thread_title, username, user_type, post_content, datetime, crawled_at
 FROM forum_posts

@@ -6,7 +6,10 @@ import math
 import os
 import random
 import shutil
+import tempfile
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from darkscope.operators import graph as G
@@ -15,6 +18,7 @@ from darkscope.operators.similarity import similar_pairs
 from darkscope.operators.state import CurrentStateTable, validity_intervals
 from darkscope.operators.topics import fit_lda, topic_dictionary, topic_terms, topic_tokens
 from darkscope.operators.textstats import tfidf_weights_udf
+from darkscope.plans.classifier import LISTINGS, Model, report_from_cells, train_listing_threat_classifier
 from darkscope.plans.similarity import near_duplicate_posts, similar_posts
 from darkscope.sources.tables import taxonomy_from_rows
 
@@ -77,20 +81,49 @@ def test_topic_tokens_and_dictionary(spark):
     assert sorted(r.term for r in topic_dictionary(tokens).collect()) == ["most", "pair"]
 
 
-def test_lda_recovers_planted_topics(spark):
-    # Made-up corpus: three disjoint ten-word vocabularies, twenty documents each.
+def test_lda_recovers_planted_topics_however_rows_are_dealt(spark):
+    # Made-up corpus: three disjoint ten-word vocabularies, forty documents each.
     vocabs = [[f"{p}{i}" for i in range(10)] for p in ("alpha", "beta", "gamma")]
     rng = random.Random(7)
-    docs = [([rng.choice(v) for _ in range(30)],) for v in vocabs for _ in range(20)]
-    tokens = spark.createDataFrame(docs, "tokens array<string>").repartition(1)
+    docs = [[rng.choice(v) for _ in range(30)] for v in vocabs for _ in range(40)]
+    tokens = spark.createDataFrame(list(enumerate(docs)), "k int, tokens array<string>")
     vocab = [w for v in vocabs for w in v]
-    terms = topic_terms(fit_lda(tokens, vocab, k=3, seed=42), vocab, 10).collect()
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for partitions in (1, 8, 200):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+        terms = topic_terms(fit_lda(tokens.repartition(partitions), vocab, ["k"], k=3, seed=42), vocab, 10).collect()
+        results.append([(r.topic, r.rank, r.term, round(r.probability, 9)) for r in terms])
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]
     by_topic = {}
-    for r in terms:
-        by_topic.setdefault(r.topic, []).append(r.term)
-    assert len(terms) == 30
-    for words in by_topic.values():
-        assert len({w.rstrip("0123456789") for w in words[:5]}) == 1
+    for topic, _, term, _ in results[0]:
+        by_topic.setdefault(topic, set()).add(term)
+    assert sorted(map(sorted, by_topic.values())) == sorted(map(sorted, vocabs))
+
+
+def test_classification_report_by_hand(spark):
+    cells = spark.createDataFrame([(True, True, 6), (True, False, 2), (False, True, 3), (False, False, 9)],
+                                  "actual boolean, predicted boolean, rows long")
+    report = {r.label: tuple(r)[1:] for r in report_from_cells(cells).collect()}
+    assert report["true"] == pytest.approx((6 / 9, 6 / 8, 12 / 17, 8))
+    assert report["false"] == pytest.approx((9 / 11, 9 / 12, 18 / 23, 12))
+    assert report["accuracy"] == pytest.approx((0.75, 0.75, 0.75, 20))
+    assert report["macro avg"] == pytest.approx(((6 / 9 + 9 / 11) / 2, 0.75, (12 / 17 + 18 / 23) / 2, 20))
+    assert report["weighted avg"] == pytest.approx(
+        ((8 * 6 / 9 + 12 * 9 / 11) / 20, 0.75, (8 * 12 / 17 + 12 * 18 / 23) / 20, 20))
+
+
+def test_listing_classifier_beats_the_commonest_label(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    result = train_listing_threat_classifier(spark, tables, out := tempfile.mkdtemp() + "/model").collect()
+    labels = Model(spark, tables, LISTINGS).split().groupBy("is_threat").count().collect()
+    assert Counter(r.actual for r in result) == {r["is_threat"]: -(-r["count"] // 5) for r in labels}
+    right = sum(r.actual == r.predicted for r in result)
+    cells = {(r.actual, r.predicted): r.rows for r in spark.read.parquet(f"{out}/confusion_matrix").collect()}
+    assert cells[True, True] + cells[False, False] == right
+    assert right > max(Counter(r.actual for r in result).values())
+    assert spark.read.parquet(f"{out}/top_terms").count() == 20
 
 
 def test_similar_pairs_against_brute_force(spark):

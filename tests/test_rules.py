@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from darkscope.functions.parsing import digits_and_dots_number, first_number, post_time
 from darkscope.functions.text import combined_text
-from darkscope.operators.risk import printf_two_decimals, risk_columns, tone_columns, tone_factors
+from darkscope.operators.risk import (printf_two_decimals, risk_columns, risk_explanation, tone_columns,
+                                      tone_explanation, tone_factors)
 from darkscope.operators.sentiment import FORUM_CUTS, MARKET_CUTS, score_text, sentiment_label
 from darkscope.operators.tagging import tag_categories
-from darkscope.sources.tables import taxonomy_from_rows
+from darkscope.sources.tables import Inputs, taxonomy_from_rows
 
 TAXONOMY_ROWS = [
     {"category": c, "category_pos": i + 1, "keyword": k, "keyword_pos": j + 1}
@@ -88,18 +89,10 @@ def test_sentiment_scales(spark):
     assert forum == ["negative", "neutral", "neutral", "positive"]
 
 
-LISTS = {
-    "risk_high": ("hack", "crack", "steal", "bypass", "exploit", "breach", "penetrate", "anonymous",
-                  "untraceable"),
-    "risk_medium": ("tool", "software", "program", "script", "access", "remote", "control", "password"),
-    "risk_urgency": ("urgent", "limited", "exclusive", "now", "today", "fast"),
-    "risk_technical": ("encryption", "algorithm", "protocol", "api", "database", "network"),
-    "tone_positive": ("premium", "quality", "professional", "reliable", "tested", "guaranteed"),
-    "tone_service": ("support", "help", "guide", "tutorial", "service", "assistance", "customer"),
-    "tone_negative": ("hack", "crack", "steal", "destroy", "damage", "attack"),
-    "tone_concealment": ("anonymous", "untraceable", "hidden", "secret", "stealth", "bypass", "evade"),
-    "tone_technical": ("software", "tool", "program", "system", "method", "technique"),
-}
+@pytest.fixture(scope="module")
+def lists(spark, small_dir):
+    """The word lists as their table has them."""
+    return Inputs(spark, small_dir).term_lists()
 
 
 @pytest.mark.parametrize("title,description,price,score,band,factors", [
@@ -109,24 +102,50 @@ LISTS = {
     ("Trojan", "api database network", "10.5 USD (0.002 BTC)", 20, "moderate", ["categories", "technical"]),
     ("Recipe book", "plain", None, 0, "minimal", []),
 ])
-def test_risk_score(spark, title, description, price, score, band, factors):
+def test_risk_score(spark, lists, title, description, price, score, band, factors):
     df = spark.createDataFrame([(title, description, price)], "title string, description string, price string")
     df = tag_categories(df.withColumn("t", combined_text("title", "description")), "t", TAXONOMY)
-    cols = risk_columns("t", "price", "threat_categories", LISTS)
+    cols = risk_columns("t", "price", "threat_categories", lists)
     row = df.select(*[c.alias(n) for n, c in cols.items()]).first()
     assert (row["risk_score"], row["risk_band"], row["top_factors"]) == (score, band, factors)
 
 
-def test_tone_factors(spark):
+def test_tone_factors(spark, lists):
     df = spark.createDataFrame([("Premium tested", "support hack hidden")], "title string, description string")
     df = df.withColumn("t", combined_text("title", "description"))
-    cols = tone_columns("t", LISTS)
+    cols = tone_columns("t", lists)
     row = df.select(*[c.alias(n) for n, c in cols.items()], tone_factors(cols).alias("f")).first()
     assert [row[k] for k in ("positive", "service", "negative", "concealment", "technical")] == [2, 1, 1, 1, 0]
     assert row["content_score"] == pytest.approx(0.03)
     assert row["f"] == ["positive", "service", "negative"]
 
 
+@pytest.mark.parametrize("title,description,price,explanation", [
+    ("FUD crypter", "bypass tool, limited offer", "$5",
+     "Risk assessment score: 29/100. This posting presents significant security threats. Key factors: "
+     "Single threat category (crypter) detected with focused malicious intent; Contains 1 high-risk keywords indicating "
+     "explicit malicious activities; Contains 1 medium-risk technical terms suggesting tool-based threats."),
+    ("Recipe book", "plain", "0.015",
+     "Risk assessment score: 5/100. This posting has minimal threat indicators. Key factors: "
+     "Extremely low price ($0.01) suggests scam or mass-distribution tactics."),
+    ("Recipe book", None, None, "Risk assessment score: 0/100. This posting has minimal threat indicators. "
+                                "No significant risk factors identified in content analysis."),
+])
+def test_risk_in_sentences(spark, lists, title, description, price, explanation):
+    df = spark.createDataFrame([(title, description, price)], "title string, description string, price string")
+    df = tag_categories(df.withColumn("t", combined_text("title", "description")), "t", TAXONOMY)
+    assert df.select(risk_explanation("t", "price", "threat_categories", lists)).first()[0] == explanation
+
+
+def test_tone_in_sentences(spark, lists):
+    df = spark.createDataFrame([("premium tested hack", 0.8, "positive"), ("plain", 0.5, "neutral")], "t string, s double, b string")
+    loud, plain = (r[0] for r in df.select(tone_explanation("s", "b", tone_columns("t", lists))).collect())
+    assert loud.startswith("Positive sentiment detected (score: 0.80). This indicates optimistic")
+    assert ("customers. Content analysis reveals: 2 positive marketing terms (quality/reliability focus); 1 aggressive/hostile "
+            "terms indicating malicious intent. High positive sentiment") in loud
+    assert "bias. Neutral sentiment may" in plain and "reveals" not in plain
+
+
 def test_printf_two_decimals_matches_c(spark):
     values = [0.125, -0.125, 0.445, 0.455, 0.475, 0.005, -0.005, 0.375, 0.4404, -0.3412, 0.0, 1.0, 0.995]
     got = one_column(spark, values, printf_two_decimals("v"), "double")
