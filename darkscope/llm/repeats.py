@@ -30,6 +30,8 @@ from darkscope.llm.tables import Scratch, byte_buffer, read_documents, row_block
 
 #: Bytes from which a repeated string is removed.
 REPEAT_BYTES = 400
+#: Text hashed at once; a task holds about 130 bytes for each byte of it.
+HASH_BYTES = 1 << 20
 #: Occurrences of an anchor that are sorted in one group.
 GROUP_ROWS = 2000
 BYTE_CODES = mixed(np.arange(1, 257, dtype=np.uint64), 7)
@@ -178,7 +180,7 @@ def repeated_spans(texts: DataFrame, length: int, across: bool = False) -> DataF
     def anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
             places, hashes, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], []
-            for begin, end in row_blocks(column):
+            for begin, end in row_blocks(column, HASH_BYTES):
                 data, offsets = byte_buffer(column[begin:end])
                 codes = string_hashes(data, word)
                 for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
