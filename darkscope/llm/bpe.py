@@ -28,9 +28,9 @@ VOCABULARY = "byte_bpe_50k.json"
 #: How byte-level vocabularies split text into words before merging.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text encoded at once: a merge costs less per position when it has many.
-ENCODE_BYTES = 16 << 20
+ENCODE_BYTES = 4 << 20
 #: Distinct words whose tokens a task remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_characters() -> dict[str, int]:
