@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from collections import Counter
 
 import pytest
 
-from darkscope.plans import ingest, listings, state_jobs
+from darkscope.plans import graphs, ingest, listings, state_jobs, text_mining
 from darkscope.session import fresh_work_path, storage_path
 from darkscope.sources import dumps
 from darkscope.sources.tables import LISTING_COLUMNS, LISTINGS, POST_COLUMNS, POSTS, table_path
@@ -111,6 +112,42 @@ def test_enrichment_computes_new_files_only(spark, tables, scratch):
     assert [r.listing_id for r in ingest.enrich_listings(spark, tables, out).collect()] == [5]
 
 
+def test_word_frequencies_by_hand(spark, tables):
+    # made-up listings: "zero cool" always stands together, other words are mixed
+    fillers = ["amber", "basalt", "cedar", "dune", "ember", "fjord", "grove", "heath"]
+    rows = [scrape(i, 0, title=f"stealer {fillers[i % 8]} {fillers[i * 3 % 8]} zero cool {fillers[i * 5 % 8]}") for i in range(40)]
+    add_listings(spark, tables, [*rows, scrape(50, 0, title="a plain book book book")])
+    found = {r.term: (r.rank, r["count"], r.weight) for r in text_mining.threat_word_frequencies(spark, tables).collect()}
+    assert found["stealer"] == (1, 40, 1.0)  # ties are ordered by name, and the pair is one term
+    assert found["zero cool"] == (2, 40, 1.0)
+    assert "zero" not in found and "cool" not in found and "book" not in found
+    assert {term: n for term, (_, n, _) in found.items() if term in fillers} == Counter(
+        fillers[i * step % 8] for i in range(40) for step in (1, 3, 5))
+
+
+def add_posts(spark, tables, rows):
+    kinds = {"post_id": "long", "crawled_at": "timestamp_ntz"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in POST_COLUMNS)
+    spark.createDataFrame([tuple({"crawled_at": DAYS[0], **r}.get(c) for c in POST_COLUMNS) for r in rows], schema) \
+        .write.mode("append").parquet(table_path(tables, POSTS))
+
+
+def test_actors_on_both_sides(spark, tables):
+    texts = ["selling a stealer", "ransomware and a stealer", "hello"]  # made-up posts
+    add_posts(spark, tables, [{"post_id": i, "username": u, "post_content": t} for i, (u, t) in enumerate(
+        [("ann", texts[0]), ("ann", texts[1]), ("ann", texts[2]), ("Bob", texts[0]), (None, texts[0]), ("cy", texts[2])])])
+    add_listings(spark, tables, [scrape(i, 0, title=t) | {"seller": s} for i, (s, t) in enumerate(
+        [("ann", "stealer logs"), ("ann", "a plain book"), ("bob", "stealer"), (None, "stealer"), ("cy", "stealer")])])
+    assert sorted(map(tuple, graphs.forum_market_actors(spark, tables).collect())) == [
+        ("ann", 3, 2, 2, 1, ["stealer"]), ("cy", 1, 0, 1, 1, [])]
+
+
+def test_frequent_terms_by_hand(spark, tables):
+    add_posts(spark, tables, [{"post_id": i, "post_content": "Zebra the x quokka" + (" rare" if i == 0 else "")} for i in range(400)])
+    found = {r.term: r.count_estimate for r in text_mining.approx_frequent_terms(spark, tables).collect()}
+    assert found == {"zebra": 400, "quokka": 400}  # a stop word, a single letter and a term below half a percent are out
+
+
 def test_trending_threats_of_an_empty_table(spark, tables):
     add_listings(spark, tables, [])
     assert {(r.listings, r.pct) for r in listings.trending_threats(spark, tables).collect()} == {(0, 0.0)}
