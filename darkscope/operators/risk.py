@@ -7,7 +7,7 @@ row, so scoring is a single projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from darkscope.functions.parsing import digits_and_dots_number
@@ -49,6 +49,8 @@ def risk_factors(text, price, categories, lists: dict[str, tuple[str, ...]]) ->
                                         for name in ("high", "medium", "urgency", "technical"))
     p = digits_and_dots_number(price)
     price_pts = F.when(p < CHEAP_PRICE, CHEAP_POINTS).when(p > DEAR_PRICE, DEAR_POINTS).otherwise(0)
+    # a lambda binds the price, so that it is parsed once and not for every use within the formatting
+    money = F.get(F.transform(F.array(p), printf_two_decimals), 0)
 
     def filled(before: str, value: Column, after: str) -> Column:
         return F.concat(F.lit(before), value.cast("string"), F.lit(after))
@@ -62,8 +64,8 @@ def risk_factors(text, price, categories, lists: dict[str, tuple[str, ...]]) ->
         ("medium_risk", medium * MEDIUM_RISK_POINTS, filled(
             "Contains ", medium, " medium-risk technical terms suggesting tool-based threats")),
         ("price", price_pts, F.when(p < CHEAP_PRICE, filled(
-            "Extremely low price ($", printf_two_decimals(p), ") suggests scam or mass-distribution tactics")).otherwise(filled(
-                "High price ($", printf_two_decimals(p), ") indicates premium malicious services"))),
+            "Extremely low price ($", money, ") suggests scam or mass-distribution tactics")).otherwise(filled(
+                "High price ($", money, ") indicates premium malicious services"))),
         ("urgency", urgency * URGENCY_POINTS, filled(
             "Uses ", urgency, " urgency tactics to pressure potential victims")),
         ("technical", F.when(technical >= TECHNICAL_MIN, TECHNICAL_POINTS).otherwise(0), filled(
@@ -86,15 +88,20 @@ RISK_BAND_WORDS = {"significant": "presents significant security threats", "mode
                    "minimal": "has minimal threat indicators"}
 
 
-def risk_explanation(text, price, categories, lists: dict[str, tuple[str, ...]]) -> Column:
-    """Score, meaning of its band and the first three factors that fired, in sentences."""
+def with_risk_explanation(rows: DataFrame, text: str, price: str, categories: str,
+                          lists: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Add ``risk_score``, ``risk_band`` and an ``explanation``: both, and the first three factors that fired, in sentences.
+
+    The score and the sentences become columns first, as each is used several times.
+    """
     cols = risk_columns(text, price, categories, lists)
-    fired = F.slice(conditional_list([(points > 0, sentence) for _, points, sentence
-                                      in risk_factors(text, price, categories, lists)]), 1, 3)
-    reasons = F.when(F.size(fired) > 0, F.concat(F.lit("Key factors: "), F.array_join(fired, "; "), F.lit("."))) \
+    fired = conditional_list([(points > 0, sentence) for _, points, sentence in risk_factors(text, price, categories, lists)])
+    rows = rows.withColumns({"risk_score": cols["risk_score"], "risk_band": cols["risk_band"], "explanation": F.slice(fired, 1, 3)})
+    reasons = F.when(F.size("explanation") > 0, F.concat(F.lit("Key factors: "), F.array_join("explanation", "; "), F.lit("."))) \
         .otherwise("No significant risk factors identified in content analysis.")
-    return F.concat(F.lit("Risk assessment score: "), cols["risk_score"].cast("string"), F.lit("/100. This posting "),
-                    band_text(cols["risk_band"], RISK_BAND_WORDS), F.lit(". "), reasons)
+    return rows.withColumn("explanation", F.concat(
+        F.lit("Risk assessment score: "), F.col("risk_score").cast("string"), F.lit("/100. This posting "),
+        band_text(F.col("risk_band"), RISK_BAND_WORDS), F.lit(". "), reasons))
 
 
 def band_text(band: Column, words: dict[str, str]) -> Column:

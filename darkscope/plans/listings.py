@@ -12,8 +12,8 @@ from darkscope.functions.text import combined_text, conditional_list, md5_order_
 from darkscope.operators import reports as R
 from darkscope.operators.export import export_csv
 from darkscope.operators.order_statistics import exact_quantile
-from darkscope.operators.risk import (printf_two_decimals, risk_columns, risk_explanation, tone_columns,
-                                      tone_explanation, tone_factors)
+from darkscope.operators.risk import (printf_two_decimals, risk_columns, tone_columns, tone_explanation, tone_factors,
+                                      with_risk_explanation)
 from darkscope.operators.sampling import first_rows
 from darkscope.operators.sentiment import MARKET_CUTS, sentiment_band_filter, sentiment_label
 from darkscope.operators.tagging import risk_level
@@ -275,10 +275,8 @@ def listing_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_risk_explanation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk score and band, with a sentence for each of the first three factors that fired."""
     inp, v = _view(spark, tables_dir)
-    args = ("combined_text", "price", "threat_categories", inp.term_lists())
-    cols = risk_columns(*args)
-    return v.select(*LISTING_KEY, cols["risk_score"].alias("risk_score"), cols["risk_band"].alias("risk_band"),
-                    risk_explanation(*args).alias("explanation"))
+    return with_risk_explanation(v, "combined_text", "price", "threat_categories", inp.term_lists()).select(
+        *LISTING_KEY, "risk_score", "risk_band", "explanation")
 
 
 def listing_tone_in_words(spark: SparkSession, tables_dir: str) -> DataFrame:

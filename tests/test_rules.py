@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from darkscope.functions.parsing import digits_and_dots_number, first_number, post_time
 from darkscope.functions.text import combined_text
-from darkscope.operators.risk import (printf_two_decimals, risk_columns, risk_explanation, tone_columns,
-                                      tone_explanation, tone_factors)
+from darkscope.operators.risk import (printf_two_decimals, risk_columns, tone_columns, tone_explanation, tone_factors,
+                                      with_risk_explanation)
 from darkscope.operators.sentiment import FORUM_CUTS, MARKET_CUTS, score_text, sentiment_label
 from darkscope.operators.tagging import tag_categories
 from darkscope.sources.tables import Inputs, taxonomy_from_rows
@@ -134,7 +134,7 @@ def test_tone_factors(spark, lists):
 def test_risk_in_sentences(spark, lists, title, description, price, explanation):
     df = spark.createDataFrame([(title, description, price)], "title string, description string, price string")
     df = tag_categories(df.withColumn("t", combined_text("title", "description")), "t", TAXONOMY)
-    assert df.select(risk_explanation("t", "price", "threat_categories", lists)).first()[0] == explanation
+    assert with_risk_explanation(df, "t", "price", "threat_categories", lists).first()["explanation"] == explanation
 
 
 def test_tone_in_sentences(spark, lists):
