@@ -28,17 +28,19 @@ COUNTERS = 1 << 12
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """One row per line that is not blank: ``doc_id``, ``line_no`` and its shingle hashes."""
-    words = F.transform(F.split(F.btrim(F.lower("line"), F.lit(WHITE_SPACE)), r"\s+"), lambda w: F.xxhash64(w))
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``line_no`` of the first line with each sequence of words, and its shingle hashes."""
+    words = F.regexp_replace(F.btrim(F.lower("line"), F.lit(WHITE_SPACE)), r"\s+", " ")
+    hashed = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
     # a lambda binds the hashed words, so that they are made once and not again for every shingle
-    shingles = F.transform(F.array(words), lambda w: F.array_distinct(F.transform(
+    shingles = F.transform(F.array(hashed), lambda w: F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))),
         lambda i: F.xxhash64(*[F.get(w, i + (k - 1)) for k in range(SHINGLE_WORDS)]))))
     return (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .select("doc_id", "line_no", F.explode(shingles).alias("shingles"))
+        .select(F.struct("doc_id", "line_no").alias("place"), words.alias("line")).where("line != ''")
+        .groupBy("line").agg(F.min("place").alias("place"))
+        .select("place.*", F.explode(shingles).alias("shingles"))
     )
 
 
@@ -67,45 +69,35 @@ def required_overlap(a: Column | str, b: Column | str) -> Column:
     return F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col(a) + F.col(b)))
 
 
-def similar_earlier_lines(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id`` and ``line_no`` of every line that an earlier line resembles."""
-    lines = lines_of(docs)
-    classes = rarity_classes(lines)
-    place = F.struct("doc_id", "line_no")
-    ordered = lines.select(place.alias("place"), by_rarity("shingles", classes).alias("shingles"))
-    whole = [F.size("shingles").alias("n"), F.xxhash64("shingles").alias("set_hash")]
-
-    # lines with equal sets: all but the first go, and only the first is compared further
-    keyed = scratch.store(ordered.select("place", *whole, F.slice(
-        "shingles", 1, (F.size("shingles") - F.ceil(SIMILARITY * F.size("shingles")) + 1).cast("int")).alias("rare")))
-    first = keyed.groupBy("set_hash", "n").agg(F.min(F.struct("place", "rare")).alias("first"))
-    firsts = scratch.store(first.select("set_hash", "n", "first.*"))
-    repeated = keyed.select("place", "set_hash", "n").join(
-        firsts.select("set_hash", "n", F.col("place").alias("first")), ["set_hash", "n"]) \
-        .where(F.col("place") != F.col("first")).select("place")
-
-    # sets of one or two shingles are similar to equal sets only
-    prefixes = firsts.where("n > 2").select("place", "n", F.posexplode("rare").alias("at", "token"))
-    shared = prefixes.groupBy("token").agg(F.count("*").alias("lines"), F.min("place").alias("hub")).where("lines > 1")
-    common = scratch.store(prefixes.join(shared, "token"))
+def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``doc_id`` and ``line_no`` of every line that resembles no earlier one; blank lines are left out."""
+    lines = scratch.store(distinct_lines(docs))
+    n = F.size("shingles")
+    rare = scratch.store(lines.select("doc_id", "line_no", n.alias("n"), F.slice(
+        by_rarity("shingles", rarity_classes(lines)), 1, (n - F.ceil(SIMILARITY * n) + 1).cast("int")).alias("rare")))
+    prefixes = rare.select("doc_id", "line_no", "n", F.posexplode("rare").alias("at", "token"))
+    shared = prefixes.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1")
+    place = F.struct("doc_id", "line_no").alias("place")
+    common = scratch.store(prefixes.join(shared, "token").select("token", "lines", "n", "at", place))
 
     near = F.least("n", "n_a") >= SIMILARITY * F.greatest("n", "n_a")
-    room = 1 + F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a")) - 1 >= required_overlap("n", "n_a")
+    room = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a")) >= required_overlap("n", "n_a")
     earlier = common.select("token", F.col("place").alias("place_a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"))
-    with_hub = common.join(earlier.withColumnRenamed("place_a", "hub"), ["token", "hub"]) \
-        .where((F.col("place") != F.col("hub")) & near & room).select("place", F.col("hub").alias("place_a")).distinct()
+    hubs = common.groupBy("token").agg(F.min(F.struct("place", "n", "at")).alias("hub")).select(
+        "token", F.col("hub.place").alias("place_a"), F.col("hub.n").alias("n_a"), F.col("hub.at").alias("at_a"))
+    with_hub = scratch.store(
+        common.join(hubs, "token").where((F.col("place") != F.col("place_a")) & near & room)
+        .select("place", "place_a").distinct())
 
-    wanted = common.select("place").distinct()
-    texts = docs.join(wanted.select("place.doc_id").distinct(), "doc_id", "left_semi")
-    sets = scratch.store(
-        lines_of(texts).select(place.alias("place"), "shingles").join(wanted, "place", "left_semi"))
+    sets = scratch.store(lines.select(place, "shingles").join(common.select("place").distinct(), "place", "left_semi"))
     found = scratch.store(verified(with_hub, sets))
+    # lines unlike the first one with their token are compared with all others that have it
     rest = (
-        common.where("lines > 2").join(found.select("place"), "place", "left_anti").join(earlier, "token")
-        .where((F.col("place_a") < F.col("place")) & (F.col("place_a") != F.col("hub")) & near & room)
-        .select("place", "place_a").distinct())
-    return repeated.unionByName(found.select("place")).unionByName(verified(rest, sets)) \
-        .distinct().select("place.*")
+        common.where("lines > 2").join(found, "place", "left_anti").join(earlier, "token")
+        .where((F.col("place_a") < F.col("place")) & near & room)
+        .select("place", "place_a").distinct().join(with_hub, ["place", "place_a"], "left_anti"))
+    copies = found.unionByName(verified(rest, sets)).select("place.*")
+    return lines.select("doc_id", "line_no").join(copies, ["doc_id", "line_no"], "left_anti")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -123,18 +115,26 @@ def remove_line_copies(docs: DataFrame, drop_emptied: bool = False) -> DataFrame
     With ``drop_emptied``, documents that lose all their text this way go too.
     """
     scratch = Scratch(docs.sparkSession, "line_copies")
-    copies = similar_earlier_lines(docs.select("doc_id", "text"), scratch)
-    gone = copies.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed lines"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("removed lines", i))
-    remaining = (
-        docs.join(gone, "doc_id", "left")
-        .withColumn("text", F.when(F.col("removed lines").isNull(), F.col("text"))
-                    .otherwise(F.array_join(kept, "\n")))
-    )
+    numbers = "kept lines"
+    while numbers.lower() in (c.lower() for c in docs.columns):
+        numbers += "_"
+    kept = lines_to_keep(docs.select("doc_id", "text"), scratch).groupBy("doc_id").agg(
+        F.collect_list("line_no").alias(numbers))
+
+    def without_copies(lines: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(lines) - 1)
+        blank = F.filter(every, lambda i: ~F.get(lines, i).rlike(r"\S"))
+        order = F.array_sort(F.array_union(blank, F.coalesce(F.col(numbers), F.array().cast("array<int>"))))
+        return F.array_join(F.transform(order, lambda i: F.get(lines, i)), "\n")
+
+    # a lambda binds the lines, so that the text is split once
+    text = F.get(F.transform(F.array(F.split("text", "\n")), without_copies), 0)
+    remaining = docs.join(kept, "doc_id", "left")
     if drop_emptied:
-        remaining = remaining.where(F.col("removed lines").isNull() | F.col("text").rlike(r"\S"))
-    return remaining.select(*docs.columns)
+        remaining = remaining.where(
+            F.col(numbers).isNotNull() | F.col("text").isNull() | ~F.col("text").rlike(r"\S"))
+    return remaining.withColumn("text", F.when(F.col("text").isNotNull(), text)).select(
+        *[F.col(f"`{c.replace('`', '``')}`") for c in docs.columns])
 
 
 def documents_without_line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

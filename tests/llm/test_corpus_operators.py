@@ -73,6 +73,35 @@ def test_line_copies_keep_the_first(odd_docs):
     assert {r.doc_id for r in rest.collect()} == set(texts) - {1, 2, 7}
 
 
+def test_line_copies_equal_all_pairs(spark):
+    draw = random.Random(5)
+    base = [[draw.choice("abcdefghij") * 2 for _ in range(draw.choice([1, 3, 6, 12, 30]))] for _ in range(12)]
+    texts = []
+    for _ in range(40):
+        lines = []
+        for words in draw.choices(base, k=6):
+            words = list(words)
+            if draw.random() < 0.6:
+                words[draw.randrange(len(words))] = "new"
+            lines.append(" ".join(words))
+        texts.append("\n".join([*lines, " "]))
+    seen, expected = [], {}
+    for doc_id, text in enumerate(texts):
+        kept = []
+        for line in text.split("\n"):
+            words = line.split()
+            shingles = {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))}
+            if not words or not any(len(shingles & s) >= 0.75 * len(shingles | s) for s in seen):
+                kept.append(line)
+            if words:
+                seen.append(shingles)
+        expected[doc_id] = "\n".join(kept)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("kept lines", F.lit(1))
+    cleaned = line_copies.remove_line_copies(docs)
+    assert cleaned.columns == docs.columns
+    assert {r.doc_id: r.text for r in cleaned.collect()} == expected
+
+
 def test_short_and_indented_line_copies_go(spark):
     long, unspaced = prose(20, 9), "漢字" * 30
     texts = [f"Read more\n{long}\n{unspaced}\nRead", f"\tread  MORE\r\n\n\t{long}\n{unspaced}", "more read\n\nRead more now"]
