@@ -28,20 +28,20 @@ COUNTERS = 1 << 12
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def distinct_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``line_no`` of the first line with each sequence of words, and its shingle hashes."""
-    words = F.regexp_replace(F.btrim(F.lower("line"), F.lit(WHITE_SPACE)), r"\s+", " ")
-    hashed = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
+def text_lines(docs: DataFrame) -> DataFrame:
+    """One row per line that is not blank: ``doc_id``, ``line_no`` and ``line``."""
+    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .where(F.col("line").rlike(r"\S")))
+
+
+def with_shingles(lines: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no`` and the shingle hashes of every line."""
+    words = F.transform(F.split(F.btrim(F.lower("line"), F.lit(WHITE_SPACE)), r"\s+"), lambda w: F.xxhash64(w))
     # a lambda binds the hashed words, so that they are made once and not again for every shingle
-    shingles = F.transform(F.array(hashed), lambda w: F.array_distinct(F.transform(
+    shingles = F.transform(F.array(words), lambda w: F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))),
         lambda i: F.xxhash64(*[F.get(w, i + (k - 1)) for k in range(SHINGLE_WORDS)]))))
-    return (
-        docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .select(F.struct("doc_id", "line_no").alias("place"), words.alias("line")).where("line != ''")
-        .groupBy("line").agg(F.min("place").alias("place"))
-        .select("place.*", F.explode(shingles).alias("shingles"))
-    )
+    return lines.select("doc_id", "line_no", F.explode(shingles).alias("shingles"))
 
 
 def rarity_classes(lines: DataFrame) -> Column:
@@ -70,13 +70,26 @@ def required_overlap(a: Column | str, b: Column | str) -> Column:
 
 
 def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``doc_id`` and ``line_no`` of every line that resembles no earlier one; blank lines are left out."""
-    lines = scratch.store(distinct_lines(docs))
+    """``doc_id`` and ``kept lines``, the numbers of the lines that resemble no earlier one.
+
+    Blank lines are left out. Every stored table goes after its last reader, as together they would take
+    several times the space of the texts.
+    """
+    lines = with_shingles(text_lines(docs))
+    ordered = lines.select("doc_id", "line_no", by_rarity("shingles", rarity_classes(lines)).alias("shingles"))
     n = F.size("shingles")
-    rare = scratch.store(lines.select("doc_id", "line_no", n.alias("n"), F.slice(
-        by_rarity("shingles", rarity_classes(lines)), 1, (n - F.ceil(SIMILARITY * n) + 1).cast("int")).alias("rare")))
-    prefixes = rare.select("doc_id", "line_no", "n", F.posexplode("rare").alias("at", "token"))
-    shared = prefixes.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1")
+    keyed = scratch.store(ordered.select(
+        "doc_id", "line_no", n.alias("n"), F.xxhash64("shingles").alias("set_hash"),
+        F.slice("shingles", 1, (n - F.ceil(SIMILARITY * n) + 1).cast("int")).alias("rare")))
+
+    # of lines with equal sets, only the first is compared further
+    first = keyed.groupBy("set_hash", "n").agg(F.min(F.struct("doc_id", "line_no")).alias("place")).select("place.*")
+    firsts = scratch.store(keyed.drop("set_hash").join(first, ["doc_id", "line_no"], "left_semi"))
+    scratch.discard(keyed)
+
+    # sets of one or two shingles are similar to equal sets only
+    prefixes = firsts.where("n > 2").select("doc_id", "line_no", "n", F.posexplode("rare").alias("at", "token"))
+    shared = scratch.store(prefixes.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1"))
     place = F.struct("doc_id", "line_no").alias("place")
     common = scratch.store(prefixes.join(shared, "token").select("token", "lines", "n", "at", place))
 
@@ -89,7 +102,9 @@ def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
         common.join(hubs, "token").where((F.col("place") != F.col("place_a")) & near & room)
         .select("place", "place_a").distinct())
 
-    sets = scratch.store(lines.select(place, "shingles").join(common.select("place").distinct(), "place", "left_semi"))
+    wanted = common.select("place.*").distinct()
+    sets = scratch.store(with_shingles(text_lines(docs).join(wanted, ["doc_id", "line_no"], "left_semi"))
+                         .select(place, "shingles"))
     found = scratch.store(verified(with_hub, sets))
     # lines unlike the first one with their token are compared with all others that have it
     rest = (
@@ -97,7 +112,10 @@ def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
         .where((F.col("place_a") < F.col("place")) & near & room)
         .select("place", "place_a").distinct().join(with_hub, ["place", "place_a"], "left_anti"))
     copies = found.unionByName(verified(rest, sets)).select("place.*")
-    return lines.select("doc_id", "line_no").join(copies, ["doc_id", "line_no"], "left_anti")
+    kept = scratch.store(firsts.select("doc_id", "line_no").join(copies, ["doc_id", "line_no"], "left_anti")
+                         .groupBy("doc_id").agg(F.collect_list("line_no").alias("kept lines")))
+    scratch.discard(firsts, shared, common, with_hub, sets, found)
+    return kept
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -118,8 +136,7 @@ def remove_line_copies(docs: DataFrame, drop_emptied: bool = False) -> DataFrame
     numbers = "kept lines"
     while numbers.lower() in (c.lower() for c in docs.columns):
         numbers += "_"
-    kept = lines_to_keep(docs.select("doc_id", "text"), scratch).groupBy("doc_id").agg(
-        F.collect_list("line_no").alias(numbers))
+    kept = lines_to_keep(docs.select("doc_id", "text"), scratch).withColumnRenamed("kept lines", numbers)
 
     def without_copies(lines: Column) -> Column:
         every = F.sequence(F.lit(0), F.size(lines) - 1)

@@ -21,22 +21,40 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents", ("doc_id", "text"))
 
 
+#: Lets Spark delete the shuffle files of a query as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Intermediate tables of one run, written below the session's shared checkpoint folder.
 
-    A stored table cuts the lineage, so a lost executor costs a reread and not a recomputation.
+    A stored table cuts the lineage, so a lost executor costs a reread and not a recomputation. The
+    shuffle files behind it are of no more use and go at once.
     """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.root = fresh_work_path(spark, "llm", name)
-        self.tables = 0
+        self.tables: list[DataFrame | None] = []
 
     def store(self, df: DataFrame) -> DataFrame:
-        self.tables += 1
-        path = f"{self.root}/{self.tables}"
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        path = f"{self.root}/{len(self.tables) + 1}"
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
+        self.tables.append(self.spark.read.schema(df.schema).parquet(path))
+        return self.tables[-1]
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Delete stored tables that nothing will read again."""
+        for i, stored in enumerate(self.tables):
+            if any(stored is table for table in tables):
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{i + 1}")
+                path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+                self.tables[i] = None
 
 
 def held_out() -> F.Column:
