@@ -92,6 +92,8 @@ def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
     shared = scratch.store(prefixes.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1"))
     place = F.struct("doc_id", "line_no").alias("place")
     common = scratch.store(prefixes.join(shared, "token").select("token", "lines", "n", "at", place))
+    places = scratch.store(firsts.select("doc_id", "line_no"))
+    scratch.discard(firsts, shared)
 
     near = F.least("n", "n_a") >= SIMILARITY * F.greatest("n", "n_a")
     room = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a")) >= required_overlap("n", "n_a")
@@ -107,14 +109,17 @@ def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
                          .select(place, "shingles"))
     found = scratch.store(verified(with_hub, sets))
     # lines unlike the first one with their token are compared with all others that have it
-    rest = (
+    rest = scratch.store(
         common.where("lines > 2").join(found, "place", "left_anti").join(earlier, "token")
         .where((F.col("place_a") < F.col("place")) & near & room)
         .select("place", "place_a").distinct().join(with_hub, ["place", "place_a"], "left_anti"))
-    copies = found.unionByName(verified(rest, sets)).select("place.*")
-    kept = scratch.store(firsts.select("doc_id", "line_no").join(copies, ["doc_id", "line_no"], "left_anti")
+    scratch.discard(common, with_hub)
+    others = scratch.store(verified(rest, sets))
+    scratch.discard(sets, rest)
+    copies = found.unionByName(others).select("place.*")
+    kept = scratch.store(places.join(copies, ["doc_id", "line_no"], "left_anti")
                          .groupBy("doc_id").agg(F.collect_list("line_no").alias("kept lines")))
-    scratch.discard(firsts, shared, common, with_hub, sets, found)
+    scratch.discard(places, found, others)
     return kept
 
 
