@@ -7,7 +7,8 @@ and the step, so that a few edits change few of the written words. Hash tables o
 several independent walks propose an item for a window, and an exact edit distance decides.
 
 An item leaks if a stretch of the document turns into it with word edits for at most a fifth of its
-words. Null and empty texts or items match nothing. Repeated item ids count as separate texts.
+words. Items under ten words are also found wherever they occur word for word. Null and empty texts or
+items match nothing. Repeated item ids count as separate texts.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ EDITED_SHARE = 0.2
 ANCHOR_SPAN = 5
 #: Independent walks, their steps, and the steps sampled of each besides the first.
 WALKS, STEPS, SAMPLED = 8, 14, 3
+#: Items with fewer words have too few anchors for the walks; every window of a document is compared with them.
+SHORT_ITEM = 10
 #: Items searched for in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 20_000
 
@@ -59,6 +62,15 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, walk: int
     return keys
 
 
+def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """One hash for every window of ``size`` words."""
+    count = max(0, len(words) - size + 1)
+    hashes = words[:count].copy()
+    for k in range(1, size):
+        hashes = mixed(hashes + words[k:count + k], k)
+    return hashes
+
+
 def edit_distance(item: np.ndarray, text: np.ndarray) -> int:
     """Fewest word edits that turn some stretch of the text into the item."""
     column = np.arange(len(text) + 1)
@@ -90,6 +102,12 @@ class ItemIndex:
                 np.zeros(0, np.uint64)
             order = np.argsort(keys)
             self.tables.append((keys[order], order))
+        self.short = {}
+        for size in np.unique(sizes[(sizes > 0) & (sizes < SHORT_ITEM)]).tolist():
+            items_of_size = np.flatnonzero(sizes == size)
+            keys = np.array([window_hashes(self.words[a:a + size], size)[0] for a in self.bounds[items_of_size]])
+            order = np.argsort(keys)
+            self.short[size] = keys[order], items_of_size[order]
 
     def search(self, data: np.ndarray, offsets: np.ndarray) -> list[dict[int, int]]:
         """Edit distance of every item found in each text."""
@@ -97,6 +115,13 @@ class ItemIndex:
         words, bounds = word_hashes(data, offsets)
         if not len(words) or not len(self.starts):
             return found
+        for size, (known, short) in self.short.items():
+            keys = window_hashes(words, size)
+            low, high = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
+            for start in np.flatnonzero(high > low).tolist():
+                row = int(np.searchsorted(bounds, start, "right")) - 1
+                if start + size <= bounds[row + 1]:
+                    found[row].update((int(item), 0) for item in short[low[start]:high[start]])
         starts = anchors(words)
         starts = starts[self.first[(words[starts] & np.uint64(0xFFFF)).astype(np.int64)]]
         text = np.searchsorted(bounds, starts, "right") - 1

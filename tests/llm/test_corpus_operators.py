@@ -102,6 +102,17 @@ def test_line_copies_equal_all_pairs(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == expected
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = {n: prose(900 + n, n) for n in range(1, 13)}
+    docs = spark.createDataFrame(
+        [(n, f"{prose(50 + n, 30)} {text} {prose(80 + n, 30)}") for n, text in items.items()] + [(99, None), (100, "")],
+        "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items.items(), (50, ""), (51, None)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark).where("edits = 0").collect()}
+    words = {r.doc_id: f" {r.text} " for r in docs.collect()}
+    assert found == {(d, n) for d, text in words.items() for n, item in items.items() if f" {item} " in text}
+
+
 def test_short_and_indented_line_copies_go(spark):
     long, unspaced = prose(20, 9), "漢字" * 30
     texts = [f"Read more\n{long}\n{unspaced}\nRead", f"\tread  MORE\r\n\n\t{long}\n{unspaced}", "more read\n\nRead more now"]
