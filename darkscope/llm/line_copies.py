@@ -2,8 +2,9 @@
 
 A line is a set of five-word shingles. Shingles get a global order by rarity, from counters over the
 whole corpus. Two lines can only be similar enough if they share a shingle among the first quarter
-of each, at positions that leave room for the required overlap, and if their sizes are close; pairs
-that pass these filters are verified on their full sets. A line is removed if an earlier line, by
+of each, at positions that leave room for the required overlap, and if their sizes are close. A sketch of the
+full sets then shows for most remaining pairs that they differ in too many shingles; only pairs that
+pass all these filters are verified on their full sets, and none of the filters drops a similar pair. A line is removed if an earlier line, by
 document id and then position, is at least 75 percent similar (Jaccard).
 
 A line of one to four words has one shingle, its whole word sequence, so it only goes if it repeats an
@@ -25,6 +26,8 @@ SIMILARITY = 0.75
 SHINGLE_WORDS = 5
 #: Counters of shingle frequency. Their number bounds what is sent to the tasks.
 COUNTERS = 1 << 12
+#: Numbers of 64 bits in the sketch of a line.
+SKETCH_NUMBERS = 4
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -66,7 +69,26 @@ def by_rarity(shingles: str, classes: Column) -> Column:
 
 def required_overlap(a: Column | str, b: Column | str) -> Column:
     """Shingles that two sets of these sizes share at least if they are similar."""
-    return F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col(a) + F.col(b)))
+    return F.ceil(SIMILARITY * (F.col(a) + F.col(b)) / (1 + SIMILARITY))
+
+
+def sketch(shingles: str) -> Column:
+    """A set as a few numbers in which every shingle flips one bit.
+
+    Sketches of two sets differ in at most as many bits as the sets differ in shingles.
+    """
+    def flipped(number: int) -> Column:
+        return F.aggregate(
+            F.filter(shingles, lambda s: F.pmod(s, F.lit(SKETCH_NUMBERS)) == number), F.lit(0).cast("long"),
+            lambda bits, s: bits.bitwiseXOR(F.call_function(
+                "shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(s, 8), F.lit(64)).cast("int"))))
+
+    return F.struct(*[flipped(k).alias(f"bits_{k}") for k in range(SKETCH_NUMBERS)])
+
+
+def differing_bits(a: str, b: str) -> Column:
+    return sum((F.bit_count(F.col(f"{a}.bits_{k}").bitwiseXOR(F.col(f"{b}.bits_{k}"))) for k in range(SKETCH_NUMBERS)),
+               F.lit(0))
 
 
 def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
@@ -91,27 +113,32 @@ def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
     prefixes = firsts.where("n > 2").select("doc_id", "line_no", "n", F.posexplode("rare").alias("at", "token"))
     shared = scratch.store(prefixes.groupBy("token").agg(F.count("*").alias("lines")).where("lines > 1"))
     place = F.struct("doc_id", "line_no").alias("place")
-    common = scratch.store(prefixes.join(shared, "token").select("token", "lines", "n", "at", place))
+    sharing = scratch.store(prefixes.join(shared, "token").select("token", "lines", "n", "at", place))
     places = scratch.store(firsts.select("doc_id", "line_no"))
     scratch.discard(firsts, shared)
 
+    wanted = sharing.select("place.*").distinct()
+    sets = scratch.store(with_shingles(text_lines(docs).join(wanted, ["doc_id", "line_no"], "left_semi"))
+                         .select(place, "shingles"))
+    common = scratch.store(sharing.join(sets.select("place", sketch("shingles").alias("sketch")), "place"))
+    scratch.discard(sharing)
+
+    # the filters come before any shuffle of pairs, as frequent shingles propose many that are not similar
     near = F.least("n", "n_a") >= SIMILARITY * F.greatest("n", "n_a")
     room = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a")) >= required_overlap("n", "n_a")
-    earlier = common.select("token", F.col("place").alias("place_a"), F.col("n").alias("n_a"), F.col("at").alias("at_a"))
-    hubs = common.groupBy("token").agg(F.min(F.struct("place", "n", "at")).alias("hub")).select(
-        "token", F.col("hub.place").alias("place_a"), F.col("hub.n").alias("n_a"), F.col("hub.at").alias("at_a"))
+    alike = near & room & (
+        differing_bits("sketch", "sketch_a") <= F.col("n") + F.col("n_a") - 2 * required_overlap("n", "n_a"))
+    earlier = common.select("token", *[F.col(c).alias(f"{c}_a") for c in ("place", "n", "at", "sketch")])
+    hubs = common.groupBy("token").agg(F.min_by(F.struct("place", "n", "at", "sketch"), "place").alias("hub")).select(
+        "token", *[F.col(f"hub.{c}").alias(f"{c}_a") for c in ("place", "n", "at", "sketch")])
     with_hub = scratch.store(
-        common.join(hubs, "token").where((F.col("place") != F.col("place_a")) & near & room)
+        common.join(hubs, "token").where((F.col("place") != F.col("place_a")) & alike)
         .select("place", "place_a").distinct())
-
-    wanted = common.select("place.*").distinct()
-    sets = scratch.store(with_shingles(text_lines(docs).join(wanted, ["doc_id", "line_no"], "left_semi"))
-                         .select(place, "shingles"))
     found = scratch.store(verified(with_hub, sets))
     # lines unlike the first one with their token are compared with all others that have it
     rest = scratch.store(
         common.where("lines > 2").join(found, "place", "left_anti").join(earlier, "token")
-        .where((F.col("place_a") < F.col("place")) & near & room)
+        .where((F.col("place_a") < F.col("place")) & alike)
         .select("place", "place_a").distinct().join(with_hub, ["place", "place_a"], "left_anti"))
     scratch.discard(common, with_hub)
     others = scratch.store(verified(rest, sets))

@@ -1,5 +1,6 @@
 """Corpus operators on small made-up tables, compared with plain versions of the same rules."""
 
+import itertools
 import os
 import random
 import re
@@ -113,6 +114,23 @@ def test_short_benchmark_items_are_found_word_for_word(spark):
     assert found == {(d, n) for d, text in words.items() for n, item in items.items() if f" {item} " in text}
 
 
+def test_lines_that_share_phrases_only_are_not_verified(spark, monkeypatch):
+    phrases = [prose(100 + i, 20) for i in range(12)]
+    draw = random.Random(8)
+    lines = [" ".join(four) for four in draw.sample(list(itertools.combinations(phrases, 4)), 60)]
+    proposed, verified = [], line_copies.verified
+
+    def counted(pairs, sets):
+        proposed.append(pairs.count())
+        return verified(pairs, sets)
+
+    monkeypatch.setattr(line_copies, "verified", counted)
+    docs = spark.createDataFrame([*enumerate(lines), (60, lines[0] + " more")], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_copies.remove_line_copies(docs).collect()}
+    assert kept == {**dict(enumerate(lines)), 60: ""}
+    assert 1 <= sum(proposed) <= 10
+
+
 def test_short_and_indented_line_copies_go(spark):
     long, unspaced = prose(20, 9), "漢字" * 30
     texts = [f"Read more\n{long}\n{unspaced}\nRead", f"\tread  MORE\r\n\n\t{long}\n{unspaced}", "more read\n\nRead more now"]
