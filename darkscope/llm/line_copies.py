@@ -152,7 +152,8 @@ def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Lines (``place``) of the pairs whose full sets are similar."""
-    a = sets.select(F.col("place").alias("place_a"), F.col("shingles").alias("set_a"))
+    a = sets.select(F.col("place").alias("place_a"), F.col("shingles").alias("set_a")).join(
+        pairs.select("place_a").distinct(), "place_a", "left_semi")
     overlap = F.size(F.array_intersect("shingles", "set_a"))
     return (pairs.join(sets, "place").join(a, "place_a")
             .where(overlap >= SIMILARITY * (F.size("shingles") + F.size("set_a") - overlap))
