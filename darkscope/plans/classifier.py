@@ -14,13 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkscope.functions.text import md5_order_key
+from darkscope.functions.text import long_word_tokens, md5_order_key
 from darkscope.operators.reports import ranked
 from darkscope.operators.sampling import split_by_rank
-from darkscope.operators.textstats import naive_bayes_udf, term_frequencies_udf, tfidf_weights_udf
+from darkscope.operators.textstats import naive_bayes_udf, token_weights_udf
 from darkscope.plans.enriched import LISTING_KEY, POST_KEY, listings_view, posts_view
 from darkscope.plans.reference_sql import POSTS_TEXT, ROW_CATS, TAGS, with_ctes
-from darkscope.session import storage_path
+from darkscope.session import fresh_work_path, storage_path
 from darkscope.sources.tables import LISTING_COLUMNS, POST_COLUMNS, Inputs
 
 TEST_FRACTION = 0.2
@@ -57,16 +57,20 @@ class Model:
         return self.inp.term_list("stop_words")
 
     def split(self) -> DataFrame:
-        """Every row with ``is_threat`` and ``is_test``."""
+        """Every row with its ``tokens``, ``is_threat`` and ``is_test``."""
         if self._split is None:
             name, time = self.corpus.key
             key = md5_order_key(F.lit(f"{self.seed}:"), F.col(name).cast("string"))
             rest = [F.col(c).asc_nulls_first() for c in (time, *self.corpus.columns) if c != name]
-            split = split_by_rank(self.corpus.view(self.inp), "is_threat", key, rest, TEST_FRACTION)
-            # Every later step reads the split; a reliable checkpoint of its narrow columns
-            # cuts the lineage so tagging and ranking run once.
-            self._split = split.select(*self.corpus.key, "combined_text", "is_threat", "is_test") \
-                .checkpoint(eager=True)
+            # Ranking and every later step read the tags and tokens, so the rows are stored with them
+            # and no text is tagged or tokenised twice.
+            tagged = self.corpus.view(self.inp).select(
+                *self.corpus.columns, "is_threat", long_word_tokens("combined_text").alias("tokens"))
+            path = fresh_work_path(self.spark, "classifier", self.corpus.name)
+            tagged.write.parquet(path)
+            stored = self.spark.read.schema(tagged.schema).parquet(path)
+            split = split_by_rank(stored, "is_threat", key, rest, TEST_FRACTION)
+            self._split = split.select(*self.corpus.key, "tokens", "is_threat", "is_test")
         return self._split
 
     def training(self) -> DataFrame:
@@ -76,13 +80,14 @@ class Model:
         """The most frequent training terms with counts, document frequencies and idf."""
         if self._vocab is None:
             train = self.training()
-            tf = term_frequencies_udf(self.stop_words)
-            terms = train.select(F.explode(tf("combined_text")).alias("e")).select("e.term", "e.tf")
-            stats = terms.groupBy("term").agg(F.sum("tf").alias("count"), F.count("*").alias("df"))
+            counts = train.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count("*").alias("count"))
+            order = F.col("count").desc(), F.col("term")
+            top = counts.where(~F.col("term").isin(list(self.stop_words))).orderBy(*order).limit(self.max_features)
+            documents = (train.select(F.explode(F.array_distinct("tokens")).alias("term"))
+                         .groupBy("term").agg(F.count("*").alias("df")))
             n = train.count()
-            top = stats.orderBy(F.col("count").desc(), F.col("term")).limit(self.max_features)
-            top = top.select("term", "count", "df",
-                             (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+            top = top.join(documents, "term").orderBy(*order).select(
+                "term", "count", "df", (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
             # At most max_features rows: kept on the driver once and reused.
             self._vocab = self.spark.createDataFrame(top.collect(), top.schema)
         return self._vocab
@@ -93,8 +98,7 @@ class Model:
     def vectors(self, rows: DataFrame | None = None) -> DataFrame:
         """``row columns + vector``: each row's L2-normalised TF-IDF weights."""
         rows = self.split() if rows is None else rows
-        w = tfidf_weights_udf(self.idf(), self.stop_words)
-        return rows.withColumn("vector", w("combined_text"))
+        return rows.withColumn("vector", token_weights_udf(self.idf())("tokens"))
 
     def parameters(self) -> DataFrame:
         """``is_threat, term, log_prob, log_prior`` for every trained class and term."""

@@ -211,6 +211,19 @@ def test_split_is_exact_and_complete(spark, small_dir):
     assert split.count() == spark.read.parquet(os.path.join(small_dir, "forum_posts.parquet")).count()
 
 
+def test_the_split_reads_no_text_again(spark, small_dir, monkeypatch):
+    from darkscope.plans import classifier
+    read, split = [], classifier.split_by_rank
+
+    def watched(rows, *args):
+        read.extend(rows.inputFiles())
+        return split(rows, *args)
+
+    monkeypatch.setattr(classifier, "split_by_rank", watched)
+    Model(spark, small_dir).split()
+    assert read and not any("forum_posts" in path for path in read)
+
+
 def test_confusion_cells_sum_to_test_rows(spark, small_dir):
     from darkscope.plans.classifier import Model, confusion_cells
     model = Model(spark, small_dir)
