@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from darkscope.operators import graph as G
 from darkscope.operators import reports as R
-from darkscope.operators.similarity import similar_pairs
+from darkscope.operators.similarity import band_buckets, candidate_pairs, similar_pairs
 from darkscope.operators.state import CurrentStateTable, validity_intervals
 from darkscope.operators.topics import fit_lda, topic_dictionary, topic_terms, topic_tokens
 from darkscope.operators.textstats import tfidf_weights_udf
@@ -150,6 +150,15 @@ def test_similar_pairs_against_brute_force(spark):
     assert sum(p in got for p in high) >= 0.95 * len(high)
 
 
+def test_sets_that_cannot_be_similar_are_no_candidates(spark):
+    # all sets share one bucket; the first two have 19 of 21 words in common, the others 10 of 30
+    sets = [[f"w{i}" for i in range(20)], [f"w{i}" for i in range(1, 21)],
+            *[[f"w{i}" for i in range(10)] + [f"own{k}x{i}" for i in range(10)] for k in range(20)]]
+    reps = spark.createDataFrame(list(enumerate(sets)), "rep long, tokens array<string>")
+    one_bucket = band_buckets(reps, 1, 1).withColumn("bucket", F.lit(1))
+    assert [tuple(r) for r in candidate_pairs(one_bucket, 0.8).collect()] == [(0, 1)]
+
+
 def test_post_pairs_at_the_thresholds_are_found(spark, small_dir, scratch):
     # made-up posts: pairs 0 to 999 share 8 of 10 words, pairs 1000 to 1999 share 4 of 8
     rows = []
