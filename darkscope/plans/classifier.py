@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkscope.functions.text import long_word_tokens, md5_order_key
+from darkscope.functions.text import md5_order_key, word_tokens
 from darkscope.operators.reports import ranked
 from darkscope.operators.sampling import split_by_rank
-from darkscope.operators.textstats import naive_bayes_udf, token_weights_udf
+from darkscope.operators.textstats import naive_bayes_udf, term_totals, token_weights_udf, weight_totals
 from darkscope.plans.enriched import LISTING_KEY, POST_KEY, listings_view, posts_view
 from darkscope.plans.reference_sql import POSTS_TEXT, ROW_CATS, TAGS, with_ctes
 from darkscope.session import fresh_work_path, storage_path
@@ -63,9 +63,9 @@ class Model:
             key = md5_order_key(F.lit(f"{self.seed}:"), F.col(name).cast("string"))
             rest = [F.col(c).asc_nulls_first() for c in (time, *self.corpus.columns) if c != name]
             # Ranking and every later step read the tags and tokens, so the rows are stored with them
-            # and no text is tagged or tokenised twice.
+            # and no text is tagged or tokenised twice. Tagging cuts the text into the same words.
             tagged = self.corpus.view(self.inp).select(
-                *self.corpus.columns, "is_threat", long_word_tokens("combined_text").alias("tokens"))
+                *self.corpus.columns, "is_threat", word_tokens("combined_text").alias("tokens"))
             path = fresh_work_path(self.spark, "classifier", self.corpus.name)
             tagged.write.parquet(path)
             stored = self.spark.read.schema(tagged.schema).parquet(path)
@@ -80,13 +80,10 @@ class Model:
         """The most frequent training terms with counts, document frequencies and idf."""
         if self._vocab is None:
             train = self.training()
-            counts = train.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count("*").alias("count"))
             order = F.col("count").desc(), F.col("term")
-            top = counts.where(~F.col("term").isin(list(self.stop_words))).orderBy(*order).limit(self.max_features)
-            documents = (train.select(F.explode(F.array_distinct("tokens")).alias("term"))
-                         .groupBy("term").agg(F.count("*").alias("df")))
             n = train.count()
-            top = top.join(documents, "term").orderBy(*order).select(
+            terms = term_totals(train).where((F.length("term") > 1) & ~F.col("term").isin(list(self.stop_words)))
+            top = terms.orderBy(*order).limit(self.max_features).select(
                 "term", "count", "df", (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
             # At most max_features rows: kept on the driver once and reused.
             self._vocab = self.spark.createDataFrame(top.collect(), top.schema)
@@ -103,14 +100,12 @@ class Model:
     def parameters(self) -> DataFrame:
         """``is_threat, term, log_prob, log_prior`` for every trained class and term."""
         if self._params is None:
-            train = self.vectors(self.training())
-            vocab = [r["term"] for r in self.vocabulary().select("term").collect()]
-            V = len(vocab)
-            per = (train.select("is_threat", F.explode("vector").alias("e"))
-                   .groupBy("is_threat", F.col("e.term").alias("term"))
-                   .agg(F.sum("e.weight").alias("w_tc")))
-            classes = self.training().groupBy("is_threat").agg(F.count("*").alias("n_c"))
-            n = self.training().count()
+            idf = self.idf()
+            vocab, V = list(idf), len(idf)
+            per = weight_totals(self.training(), "is_threat", idf).withColumnRenamed("weight", "w_tc")
+            counted = self.training().groupBy("is_threat").agg(F.count("*").alias("n_c")).collect()
+            classes = self.spark.createDataFrame(counted, "is_threat boolean, n_c long")
+            n = sum(r["n_c"] for r in counted)
             grid = classes.select("is_threat", "n_c", F.explode(F.lit(vocab).cast("array<string>"))
                                   .alias("term")) if V else classes.select(
                 "is_threat", "n_c", F.lit(None).cast("string").alias("term")).where("false")

@@ -17,7 +17,7 @@ from darkscope.operators import reports as R
 from darkscope.operators.similarity import band_buckets, candidate_pairs, similar_pairs
 from darkscope.operators.state import CurrentStateTable, validity_intervals
 from darkscope.operators.topics import fit_lda, topic_dictionary, topic_terms, topic_tokens
-from darkscope.operators.textstats import tfidf_weights_udf
+from darkscope.operators.textstats import term_totals, tfidf_weights_udf, weight_totals
 from darkscope.plans.classifier import LISTINGS, Model, report_from_cells, train_listing_threat_classifier
 from darkscope.plans.similarity import near_duplicate_posts, similar_posts
 from darkscope.sources.tables import taxonomy_from_rows
@@ -233,6 +233,19 @@ def test_the_split_reads_no_text_again(spark, small_dir, monkeypatch):
     assert read and not any("forum_posts" in path for path in read)
 
 
+def test_term_statistics_leave_the_tasks_as_one_row_per_term(spark):
+    rows = [(True, ["aa", "bb", "aa"]), (True, ["aa"]), (False, ["bb", "cc"]), (False, [])] * 500
+    docs = spark.createDataFrame(rows, "is_threat boolean, tokens array<string>").coalesce(1)
+    found = term_totals(docs)
+    assert {r.term: (r["count"], r.df) for r in found.collect()} == {"aa": (1500, 1000), "bb": (1000, 1000), "cc": (500, 500)}
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    idf = {"aa": 1.0, "bb": 2.0}
+    weights = {(r.is_threat, r.term): r.weight for r in weight_totals(docs, "is_threat", idf).collect()}
+    half = 1 / math.sqrt(2)  # the first document weighs both terms 2
+    assert weights == pytest.approx({(True, "aa"): 500 * (half + 1), (True, "bb"): 500 * half, (False, "bb"): 500.0})
+    assert term_totals(docs.limit(0)).count() == weight_totals(docs, "is_threat", {}).count() == 0
+
+
 def test_confusion_cells_sum_to_test_rows(spark, small_dir):
     from darkscope.plans.classifier import Model, confusion_cells
     model = Model(spark, small_dir)
