@@ -9,11 +9,13 @@ import shutil
 import tempfile
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from darkscope.operators import graph as G
 from darkscope.operators import reports as R
+from darkscope.operators import topics
 from darkscope.operators.similarity import band_buckets, candidate_pairs, similar_pairs
 from darkscope.operators.state import CurrentStateTable, validity_intervals
 from darkscope.operators.topics import fit_lda, topic_dictionary, topic_terms, topic_tokens
@@ -102,6 +104,23 @@ def test_lda_recovers_planted_topics_however_rows_are_dealt(spark):
     assert sorted(map(sorted, by_topic.values())) == sorted(map(sorted, vocabs))
 
 
+def test_topics_of_documents_are_settled_in_few_steps(monkeypatch):
+    rng = np.random.default_rng(3)
+    terms = topics.expected_shares(rng.gamma(1, 1, (8, 200))).T
+    lengths = rng.integers(1, 40, 300)
+    places, counts = rng.integers(0, 200, lengths.sum()), rng.integers(1, 4, lengths.sum())
+    refined, work = topics.expected_shares, []
+    monkeypatch.setattr(topics, "expected_shares", lambda weights: work.append(len(weights)) or refined(weights))
+    shares = topics.document_topics(terms[places], counts, lengths, 1 / 8)
+    accelerated = sum(work)
+    work.clear()
+    monkeypatch.setattr(topics, "EXTRAPOLATIONS", 0)
+    monkeypatch.setattr(topics, "TOLERANCE", 1e-7)
+    exact = topics.document_topics(terms[places], counts, lengths, 1 / 8)
+    assert accelerated < 40 * len(lengths) < sum(work)
+    assert np.median(np.abs(shares - exact).max(axis=1)) < 1e-3
+
+
 def test_classification_report_by_hand(spark):
     cells = spark.createDataFrame([(True, True, 6), (True, False, 2), (False, True, 3), (False, False, 9)],
                                   "actual boolean, predicted boolean, rows long")
