@@ -169,6 +169,14 @@ def test_similar_pairs_against_brute_force(spark):
     assert sum(p in got for p in high) >= 0.95 * len(high)
 
 
+def test_buckets_of_a_few_bands_are_a_part_of_all(spark):
+    reps = spark.createDataFrame([(i, [f"w{j}" for j in range(i, i + 9)]) for i in range(20)], "rep long, tokens array<string>")
+    every = Counter(map(tuple, band_buckets(reps, 7, 2).collect()))
+    parts = [band_buckets(reps, bands, 2, first).collect() for bands, first in ((3, 0), (3, 3), (1, 6))]
+    assert [len(rows) for rows in parts] == [60, 60, 20]
+    assert Counter(tuple(r) for rows in parts for r in rows) == every
+
+
 def test_sets_that_cannot_be_similar_are_no_candidates(spark):
     # all sets share one bucket; the first two have 19 of 21 words in common, the others 10 of 30
     sets = [[f"w{i}" for i in range(20)], [f"w{i}" for i in range(1, 21)],
