@@ -1,12 +1,12 @@
 """Main text of web pages, without the text that a site repeats around it.
 
 A page is read as a stream of blocks. Menus, headers, footers, sidebars, notices, adverts, forms and
-comments go by their element or its class; all other text inside a marked article is its text. On
-pages without one nothing tells which blocks belong to the article, so their streams are compared
-within each host with a suffix array: a block that mostly consists of long strings which also occur
-on different pages of the host is part of the site and goes, and the unique ones stay. Pages with
-equal streams are one page under several addresses, and repeats within a page do not count. Text of
-a marked article is never judged by repetition, because articles are reprinted and quoted.
+comments go by their element or its class; all other text inside a marked article is its text. The
+blocks outside marked articles, of all pages of a host, are compared with a suffix array: a block that
+mostly consists of long strings which also occur on different pages is part of the site. On pages
+without a marked article such blocks go, and the unique ones stay. Pages with equal streams are one
+page under several addresses, and repeats within a page do not count. Text of a marked article is
+never judged by repetition, because articles are reprinted and quoted.
 
 A null or empty page has the empty text. Page ids must be unique and not null.
 """
@@ -84,8 +84,7 @@ def page_blocks(page: str) -> list[tuple[str, bool]]:
                 pass
     pieces.append(page[at:] if "<" not in page[at:] else page[at:page.index("<", at)])
     close()
-    marked = any(article for _, article in blocks)
-    return [(text, article) for text, article in blocks if article or not marked]
+    return blocks
 
 
 def block_column(pages: DataFrame) -> DataFrame:
@@ -109,8 +108,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             ends = np.cumsum(sizes)
             bounds = np.array([[s["start"], s["stop"]] for s in repeats or []], np.int64).reshape(-1, 2)
             gone = covered(bounds[:, 0], bounds[:, 1], int(ends[-1]) if len(ends) else 0)
+            marked = any(b["known"] for b in page)
             texts.append("\n".join(b["text"] for b, n, end in zip(page, sizes, ends, strict=True)
-                                   if b["known"] or 2 * gone[end - n:end].sum() < n))
+                                   if b["known"] or not marked and 2 * gone[end - n:end].sum() < n))
         return pa.array(texts, pa.string())
 
     scratch = Scratch(pages.sparkSession, "page_text")

@@ -231,6 +231,14 @@ def test_only_repeats_across_different_pages_are_the_site(spark, monkeypatch, gr
     assert {r.page_id: r.text for r in texts.collect()} == {1: sung, 2: sung, 3: other, 4: quote, 5: quote}
 
 
+def test_pages_without_an_article_are_compared_with_all_pages_of_the_host(spark):
+    site, story, other = (prose(seed, 14) for seed in range(36, 39))
+    pages = [(1, "http://a.test/1", f"<div>{site}</div><article><p>{other}</p></article>"),
+             (2, "http://a.test/2", f"<div>{site}</div><div>{story}</div>")]
+    texts = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in texts.collect()} == {1: other, 2: story}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert near_copies.near_copy_groups(docs).count() == 0
