@@ -10,6 +10,7 @@ cut are ranked with a window. Every other row is placed by its bucket alone.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,11 +43,13 @@ def first_rows(rows: DataFrame, digest: str, n: int, ties: list[Column]) -> Data
 
 
 def split_by_rank(df: DataFrame, label: str, key: Column, tiebreak: list[Column],
-                  fraction: float, flag: str = "is_test", digits: int = BUCKET_DIGITS) -> DataFrame:
+                  fraction: float, store: Callable[[DataFrame], DataFrame] | None = None,
+                  flag: str = "is_test", digits: int = BUCKET_DIGITS) -> DataFrame:
     """Flag the first ``ceil(fraction * n_c)`` rows of each label value ``c`` by ``key``.
 
     Ties in ``key`` are broken by ``tiebreak``; rows equal in all of them are
-    interchangeable.
+    interchangeable. ``store`` may write the few rows that a window ranks, so that jobs which read the
+    result several times neither rank them nor read the whole table for them again.
     """
     staged = df.withColumn("_key", key).withColumn("_bucket", F.substring("_key", 1, digits))
     sizes = staged.groupBy(label, "_bucket").agg(F.count("*").alias("_n")).collect()
@@ -81,4 +84,6 @@ def split_by_rank(df: DataFrame, label: str, key: Column, tiebreak: list[Column]
     for value, (b, need) in cut.items():
         need_col = F.when(F.col(label).eqNullSafe(F.lit(value)), F.lit(need)).otherwise(need_col)
     ranked = boundary.withColumn(flag, F.row_number().over(w) <= need_col)
+    if store:
+        ranked = store(ranked)
     return rest.unionByName(ranked).drop("_key", "_bucket")

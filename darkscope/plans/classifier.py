@@ -50,12 +50,18 @@ class Model:
                  seed: int = SPLIT_SEED):
         self.spark, self.inp, self.corpus = spark, Inputs(spark, tables_dir), corpus
         self.max_features, self.seed = max_features, seed
-        self._split = self._vocab = self._params = None
+        self._split = self._sizes = self._vocab = self._params = None
 
     @property
     def stop_words(self):
         return self.inp.term_list("stop_words")
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """The same rows, written once."""
+        path = fresh_work_path(self.spark, "classifier", self.corpus.name)
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def split(self) -> DataFrame:
         """Every row with its ``tokens``, ``is_threat`` and ``is_test``."""
         if self._split is None:
@@ -66,22 +72,26 @@ class Model:
             # and no text is tagged or tokenised twice. Tagging cuts the text into the same words.
             tagged = self.corpus.view(self.inp).select(
                 *self.corpus.columns, "is_threat", word_tokens("combined_text").alias("tokens"))
-            path = fresh_work_path(self.spark, "classifier", self.corpus.name)
-            tagged.write.parquet(path)
-            stored = self.spark.read.schema(tagged.schema).parquet(path)
-            split = split_by_rank(stored, "is_threat", key, rest, TEST_FRACTION)
+            split = split_by_rank(self.stored(tagged), "is_threat", key, rest, TEST_FRACTION, self.stored)
             self._split = split.select(*self.corpus.key, "tokens", "is_threat", "is_test")
         return self._split
 
     def training(self) -> DataFrame:
         return self.split().where(~F.col("is_test"))
 
+    def class_sizes(self) -> dict[bool, int]:
+        """Training rows of each label."""
+        if self._sizes is None:
+            sizes = self.training().groupBy("is_threat").agg(F.count("*").alias("n_c"))
+            self._sizes = {r["is_threat"]: r["n_c"] for r in sizes.collect()}
+        return self._sizes
+
     def vocabulary(self) -> DataFrame:
         """The most frequent training terms with counts, document frequencies and idf."""
         if self._vocab is None:
             train = self.training()
             order = F.col("count").desc(), F.col("term")
-            n = train.count()
+            n = sum(self.class_sizes().values())
             terms = term_totals(train).where((F.length("term") > 1) & ~F.col("term").isin(list(self.stop_words)))
             top = terms.orderBy(*order).limit(self.max_features).select(
                 "term", "count", "df", (F.log((1.0 + n) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
@@ -103,9 +113,9 @@ class Model:
             idf = self.idf()
             vocab, V = list(idf), len(idf)
             per = weight_totals(self.training(), "is_threat", idf).withColumnRenamed("weight", "w_tc")
-            counted = self.training().groupBy("is_threat").agg(F.count("*").alias("n_c")).collect()
-            classes = self.spark.createDataFrame(counted, "is_threat boolean, n_c long")
-            n = sum(r["n_c"] for r in counted)
+            counted = self.class_sizes()
+            classes = self.spark.createDataFrame(list(counted.items()), "is_threat boolean, n_c long")
+            n = sum(counted.values())
             grid = classes.select("is_threat", "n_c", F.explode(F.lit(vocab).cast("array<string>"))
                                   .alias("term")) if V else classes.select(
                 "is_threat", "n_c", F.lit(None).cast("string").alias("term")).where("false")

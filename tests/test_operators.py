@@ -247,6 +247,11 @@ def test_split_is_exact_and_complete(spark, small_dir):
     assert split.count() == spark.read.parquet(os.path.join(small_dir, "forum_posts.parquet")).count()
 
 
+def test_the_split_is_ranked_once(spark, small_dir):
+    split = Model(spark, small_dir).split()
+    assert "Window" not in split._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_split_reads_no_text_again(spark, small_dir, monkeypatch):
     from darkscope.plans import classifier
     read, split = [], classifier.split_by_rank
