@@ -37,20 +37,34 @@ def text_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(r"\S")))
 
 
+def line_words() -> Column:
+    return F.split(F.btrim(F.lower("line"), F.lit(WHITE_SPACE)), r"\s+")
+
+
+def shingle_hash(words: Column | str, start: Column) -> Column:
+    """Hash of the shingle that starts at this word; one that reaches beyond the last word is shorter."""
+    return F.xxhash64(*[F.get(words, start + k) for k in range(SHINGLE_WORDS)])
+
+
+def last_start(words: Column | str) -> Column:
+    return F.greatest(F.size(words) - SHINGLE_WORDS, F.lit(0))
+
+
 def with_shingles(lines: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` and the shingle hashes of every line."""
-    words = F.transform(F.split(F.btrim(F.lower("line"), F.lit(WHITE_SPACE)), r"\s+"), lambda w: F.xxhash64(w))
-    # a lambda binds the hashed words, so that they are made once and not again for every shingle
-    shingles = F.transform(F.array(words), lambda w: F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(w) - SHINGLE_WORDS + 1, F.lit(1))),
-        lambda i: F.xxhash64(*[F.get(w, i + (k - 1)) for k in range(SHINGLE_WORDS)]))))
+    # a lambda binds the words, so that a line is split once and not again for every shingle
+    shingles = F.transform(F.array(line_words()), lambda w: F.array_distinct(F.transform(
+        F.sequence(F.lit(0), last_start(w)), lambda i: shingle_hash(w, i))))
     return lines.select("doc_id", "line_no", F.explode(shingles).alias("shingles"))
 
 
 def rarity_classes(lines: DataFrame) -> Column:
     """Array literal with the frequency class (up to 126, in thirds of powers of two) of every counter."""
+    # one row per shingle, as hashes are made much faster in rows than in arrays
+    words = lines.select(line_words().alias("words"))
+    starts = words.select("words", F.explode(F.sequence(F.lit(0), last_start("words"))).alias("start"))
     counts = (
-        lines.select(F.explode("shingles").alias("s"))
+        starts.select(shingle_hash("words", F.col("start")).alias("s"))
         .groupBy(F.pmod("s", F.lit(COUNTERS)).alias("counter")).agg(F.count("*").alias("n")))
     classes = [0] * COUNTERS
     for r in collect_bounded(counts.select("counter", F.least(F.floor(3 * F.log2("n")), F.lit(126)).alias("c")),
@@ -97,17 +111,18 @@ def lines_to_keep(docs: DataFrame, scratch: Scratch) -> DataFrame:
     Blank lines are left out. Every stored table goes after its last reader, as together they would take
     several times the space of the texts.
     """
-    lines = with_shingles(text_lines(docs))
-    ordered = lines.select("doc_id", "line_no", by_rarity("shingles", rarity_classes(lines)).alias("shingles"))
+    lines = text_lines(docs)
+    ordered = with_shingles(lines).select(
+        "doc_id", "line_no", by_rarity("shingles", rarity_classes(lines)).alias("shingles"))
     n = F.size("shingles")
-    keyed = scratch.store(ordered.select(
+    keyed = ordered.select(
         "doc_id", "line_no", n.alias("n"), F.xxhash64("shingles").alias("set_hash"),
-        F.slice("shingles", 1, (n - F.ceil(SIMILARITY * n) + 1).cast("int")).alias("rare")))
+        F.slice("shingles", 1, (n - F.ceil(SIMILARITY * n) + 1).cast("int")).alias("rare"))
 
     # of lines with equal sets, only the first is compared further
-    first = keyed.groupBy("set_hash", "n").agg(F.min(F.struct("doc_id", "line_no")).alias("place")).select("place.*")
-    firsts = scratch.store(keyed.drop("set_hash").join(first, ["doc_id", "line_no"], "left_semi"))
-    scratch.discard(keyed)
+    firsts = scratch.store(
+        keyed.groupBy("set_hash", "n").agg(F.min(F.struct("doc_id", "line_no", "rare")).alias("first"))
+        .select("n", "first.*"))
 
     # sets of one or two shingles are similar to equal sets only
     prefixes = firsts.where("n > 2").select("doc_id", "line_no", "n", F.posexplode("rare").alias("at", "token"))
@@ -189,6 +204,6 @@ def remove_line_copies(docs: DataFrame, drop_emptied: bool = False) -> DataFrame
 
 def documents_without_line_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id, remaining text and number of removed lines of every document."""
-    docs = read_documents(spark, tables_dir).select("doc_id", "text", F.col("text").alias("original"))
+    docs = read_documents(spark, tables_dir).select("doc_id", "text", F.length("text").alias("n_chars"))
     return remove_line_copies(docs).select(
-        "doc_id", "text", (F.length("original") - F.length("text")).cast("long").alias("n_chars_removed"))
+        "doc_id", "text", (F.col("n_chars") - F.length("text")).cast("long").alias("n_chars_removed"))

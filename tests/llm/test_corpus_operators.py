@@ -131,6 +131,17 @@ def test_lines_that_share_phrases_only_are_not_verified(spark, monkeypatch):
     assert 1 <= sum(proposed) <= 10
 
 
+def test_shingles_are_counted_as_they_are_hashed(spark, monkeypatch):
+    text = "\n".join([*(prose(40 + i, 5) for i in range(8)), *["the same five words again"] * 100])
+    lines = line_copies.text_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    monkeypatch.setattr(line_copies, "with_shingles", None)  # counting needs no arrays of shingles
+    classes = line_copies.rarity_classes(lines)
+    monkeypatch.undo()
+    ranks = [r.ranks[0] >> 56 for r in line_copies.with_shingles(lines).select(
+        line_copies.by_rarity("shingles", classes).alias("ranks")).collect()]
+    assert ranks == [0] * 8 + [19] * 100
+
+
 def test_short_and_indented_line_copies_go(spark):
     long, unspaced = prose(20, 9), "漢字" * 30
     texts = [f"Read more\n{long}\n{unspaced}\nRead", f"\tread  MORE\r\n\n\t{long}\n{unspaced}", "more read\n\nRead more now"]
